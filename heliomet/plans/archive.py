@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from heliomet.operators import conform, daycheck, quarantine
 from heliomet.operators.archive import archive_records
 from heliomet.plans.common import admit_batch as _admit_batch
-from heliomet.plans.common import as_of, md_canonical, md_layout, tables
+from heliomet.plans.common import ArchiveRun, as_of, md_canonical, md_layout, tables
 
 
 def _day_check(spark: SparkSession, folder: str, types=("SD", "MD", "WD")):
@@ -73,31 +73,21 @@ def quarantine_entries(spark: SparkSession, folder: str) -> DataFrame:
     return quarantine.quarantine_entries(members, verdicts, as_of(spark))
 
 
-def quarantine_sets(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(set rows, entries, block qids) of the failing blocks."""
-    members, verdicts = _day_check(spark, folder)
-    routed = daycheck.qualify_days(members, verdicts)
-    qids = quarantine.block_qids(members, verdicts)
-    rows = quarantine.append_quarantine_rows(routed, qids)
-    entries = quarantine.quarantine_entries(members, verdicts, as_of(spark))
-    return rows, entries, qids
-
-
 def append_quarantine_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Rows of failing blocks gathered into their quarantine sets, one per timestamp."""
-    rows, _, _ = quarantine_sets(spark, folder)
-    return rows
+    members, verdicts = _day_check(spark, folder)
+    routed = daycheck.qualify_days(members, verdicts)
+    return quarantine.append_quarantine_rows(routed, quarantine.block_qids(members, verdicts))
 
 
 def dominant_month(spark: SparkSession, folder: str) -> DataFrame:
     """Modal year and month of each quarantine set and how many rows have both."""
-    rows, _, _ = quarantine_sets(spark, folder)
-    return quarantine.dominant_month(rows)
+    return quarantine.dominant_month(append_quarantine_rows(spark, folder))
 
 
 def recheck_quarantine(spark: SparkSession, folder: str, force: bool = False) -> DataFrame:
     """Day check of each set's dominant-month rows and whether repair may proceed."""
-    rows, entries, _ = quarantine_sets(spark, folder)
+    rows, entries, _ = ArchiveRun(spark, folder).quarantine_sets()
     months = quarantine.dominant_month(rows)
     types = entries.select("qid", F.col("tipo").alias("data_type"))
     return quarantine.recheck_quarantine(rows, months, types, force)

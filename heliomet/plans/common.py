@@ -83,3 +83,71 @@ def md_batch(t: Tables, with_lineage: bool = True) -> DataFrame:
     admitted = admit_batch(t).where(F.col("admitted")).select("file_path")
     batch = typed.join(admitted, "file_path", "left_semi")
     return batch if with_lineage else batch.drop("file_path", "line_no")
+
+
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` to a fresh folder under the shared work root and read it back.
+
+    Used where one intermediate feeds several branches of a job: it is computed
+    once, later stages read it with column pruning, and the lineage is cut so a
+    lost executor does not recompute the whole upstream plan.
+    """
+    from heliomet.session import fresh_folder
+
+    spark = df.sparkSession
+    path = fresh_folder(spark, purpose)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
+class ArchiveRun:
+    """Intermediate results of one pass over the archive files, each computed once.
+
+    Properties are materialized on first use, so a job that needs the day check
+    in several places runs it a single time.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        from heliomet.operators import daycheck
+
+        self.spark = spark
+        self.folder = folder
+        self.t = tables(spark, folder)
+        self._daycheck = daycheck
+        self._done: dict[str, DataFrame] = {}
+
+    def _once(self, name: str, build) -> DataFrame:
+        if name not in self._done:
+            self._done[name] = materialize(build(), name)
+        return self._done[name]
+
+    @property
+    def members(self) -> DataFrame:
+        from heliomet.operators.daycheck import block_members, ranked_records
+
+        return self._once("members", lambda: block_members(ranked_records(archive_records(self.t.logger_lines))))
+
+    @property
+    def verdicts(self) -> DataFrame:
+        return self._once("verdicts", lambda: self._daycheck.temporal_check(self.members))
+
+    @property
+    def outcomes(self) -> DataFrame:
+        return self._once("outcomes", lambda: self._daycheck.row_outcomes(self.members, self.verdicts))
+
+    @property
+    def md_batch(self) -> DataFrame:
+        return self._once("md-batch", lambda: md_batch(self.t))
+
+    def quarantine_sets(self) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """(set rows, ledger entries, block ids) of the failing blocks."""
+        from heliomet.operators import quarantine
+
+        members, verdicts = self.members, self.verdicts
+        qids = self._once("block-qids", lambda: quarantine.block_qids(members, verdicts))
+        rows = self._once(
+            "set-rows",
+            lambda: quarantine.append_quarantine_rows(self._daycheck.qualify_days(members, verdicts), qids),
+        )
+        entries = self._once("entries", lambda: quarantine.quarantine_entries(members, verdicts, as_of(self.spark)))
+        return rows, entries, qids
