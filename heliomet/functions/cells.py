@@ -2,16 +2,17 @@
 
 Logger lines are comma-separated with optional double quotes.  A comma inside
 quotes is part of the cell, a doubled quote inside quotes stands for one
-quote, and an unclosed quote runs to the end of the line.  The rules are
-applied with three linear regular-expression passes so that parsing stays
-inside whole-stage code generation:
-
-1. close an unclosed quote by appending one at the end of the line;
-2. mark escaped quote pairs, i.e. ``""`` with an odd number of quote characters
-   after it (which means it sits inside a quoted section);
-3. pull out the cells as runs of unquoted characters and quoted sections,
-   each introduced by a comma (one is put in front of the line), then drop structural quotes, restore escaped ones and
-   trim spaces and tabs.
+quote, and an unclosed quote runs to the end of the line.
+
+Almost every logger row is *simple* (each cell unquoted, or wholly quoted with
+no comma or quote inside); for those a plain split after dropping the quotes
+is exact.  Other lines are tokenized by one linear regular expression: a cell
+is a run of unquoted characters and quoted sections, where a quoted section
+consumes doubled quotes and may run unclosed to the end of the line.  Each
+cell boundary is marked with a private-use separator, quoted sections are
+unquoted on the whole line, and spaces and tabs around separators are removed
+before the final split.  No step uses a lambda, so parsing stays inside
+whole-stage code generation.
 """
 
 from __future__ import annotations
@@ -19,37 +20,61 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Private-use character standing for an escaped quote while cells are cut.
-_ESCAPED_QUOTE = "\ue000"
+# One cell of a general line: a comma (one is put in front of the line), then
+# unquoted characters and quoted sections; every match is non-empty.
+_CELL = ',((?:[^,"]++|"(?:[^"]++|"")*+"?)*+)'
 
-# An escaped pair is a "" followed by an odd number of quote characters.
-_ESCAPED_PAIR = '""(?=[^"]*+"(?:[^"]*+"[^"]*+")*+[^"]*+$)'
+# A quoted section, with its content as group 1.
+_SECTION = '"((?:[^"]++|"")*+)"?'
 
-# One cell: a comma, then unquoted characters and complete quoted sections.
-# The line gets a leading comma so that every match is non-empty.
-_CELL = ',((?:[^,"]++|"[^"]*+")*+)'
+# Characters that can mark cell boundaries of general lines; each line uses the
+# first one it does not contain (logger text practically never holds any).
+_SEPARATORS = ("\ue001", "\ue002", "\u0000")
 
+# A simple line: every cell is unquoted text without quotes, or wholly quoted
+# text without commas or quotes inside.  Almost every logger row is simple,
+# and for those a plain split after dropping the quotes is exact.
+_SIMPLE_LINE = r'^(?:[^",]*+|"[^",]*+")(?:,(?:[^",]*+|"[^",]*+"))*+$'
 
-def quote_count(line: Column) -> Column:
-    """Number of double-quote characters in a line."""
-    return F.length(line) - F.length(F.replace(line, F.lit('"'), F.lit("")))
 
+def _trim_around(text: Column, sep: str) -> Column:
+    """Remove spaces and tabs at both ends and around every separator."""
+    return F.regexp_replace(F.trim(text, F.lit(" \t")), f"[ \\t]*{sep}[ \\t]*", sep)
 
-def split_cells(line: Column) -> Column:
+
+def split_cells(line: Column, unquoted: Column | None = None) -> Column:
     """Split a logger line into an ``array<string>`` of unquoted, trimmed cells.
 
     An empty line yields one empty cell; callers drop blank lines first.
-    No cell is null.
+    No cell is null.  ``unquoted`` is the line without quotes; passing it as an
+    existing column saves recomputing it in every branch.
     """
-    balanced = F.when(quote_count(line) % 2 == 1, F.concat(line, F.lit('"'))).otherwise(line)
-    marked = F.regexp_replace(balanced, _ESCAPED_PAIR, _ESCAPED_QUOTE)
-    raw = F.regexp_extract_all(F.concat(F.lit(","), marked), F.lit(_CELL), 1)
-    return F.transform(raw, _clean_cell)
-
-
-def _clean_cell(cell: Column) -> Column:
-    unquoted = F.replace(F.replace(cell, F.lit('"'), F.lit("")), F.lit(_ESCAPED_QUOTE), F.lit('"'))
-    return F.trim(unquoted, F.lit(" \t"))
+    if unquoted is None:
+        unquoted = without_quotes(line)
+    needs_trim = (
+        unquoted.contains(" ,") | unquoted.contains(", ") | unquoted.contains("\t")
+        | unquoted.startswith(" ") | unquoted.endswith(" ")
+    )
+    simple = F.when(needs_trim, F.split(_trim_around(unquoted, ","), ",")).otherwise(F.split(unquoted, ","))
+    first, second, third = _SEPARATORS
+    general = (
+        F.when(~line.contains(first), quoted_split(line, first))
+        .when(~line.contains(second), quoted_split(line, second))
+        .otherwise(quoted_split(line, third))
+    )
+    return F.when(line.rlike(_SIMPLE_LINE), simple).otherwise(general)
+
+
+def without_quotes(line: Column) -> Column:
+    return F.replace(line, F.lit('"'), F.lit(""))
+
+
+def quoted_split(line: Column, sep: str = _SEPARATORS[0]) -> Column:
+    """The general quote-aware split of a line that does not contain ``sep``."""
+    marked = F.regexp_replace(F.concat(F.lit(","), line), _CELL, sep + "$1")
+    unquoted = F.replace(F.regexp_replace(marked, _SECTION, "$1"), F.lit('""'), F.lit('"'))
+    cleaned = F.regexp_replace(unquoted, f"[ \\t]*{sep}[ \\t]*", sep)
+    return F.split(F.trim(F.substring(cleaned, 2, 1 << 30), F.lit(" \t")), sep)
 
 
 def trim_cell(cell: Column) -> Column:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from heliomet.operators.archive import archive_records, type_constants
 from heliomet.operators.ordering import rank_in_file
+from heliomet.session import materialize
 
 VERDICTS = ("ok", "too_few", "too_many", "bad_last_time", "bad_interval")
 
@@ -36,8 +37,13 @@ def time_text(ts: Column) -> Column:
 
 
 def ranked_records(records: DataFrame) -> DataFrame:
-    """Archive record rows with file rank, previous row's time and type constants."""
-    base = records.select("data_type", "station", "acronym", "file_path", "line_no", "ts")
+    """Archive record rows with file rank, previous row's time and type constants.
+
+    The parsed rows (a few narrow columns) are staged once in the shared work
+    folder: ranking and block building read them several times, and parsing
+    is the costly step.
+    """
+    base = materialize(records.select("data_type", "station", "acronym", "file_path", "line_no", "ts"), "records")
     ranked = rank_in_file(base, prev_of="ts")
     n, cadence, last = type_constants(F.col("data_type"))
     return ranked.withColumn("n_per_day", n).withColumn("cadence", cadence).withColumn("last_sod", last)

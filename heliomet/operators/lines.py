@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from heliomet.functions.cells import split_cells
+from heliomet.functions.cells import split_cells, without_quotes
 from heliomet.functions.parse import parse_timestamp
 from heliomet.functions.paths import classify_file_type, file_name, is_live, type_token
 from heliomet.operators.ordering import rank_in_file
@@ -24,7 +24,12 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     (``ts`` is not null) and ``record`` (at least six cells and a first cell
     that is not a preamble marker).  Other input columns are kept.
     """
-    parsed = lines.where(~F.col("line").rlike(r"^\s*$")).withColumn("cells", split_cells(F.col("line")))
+    parsed = (
+        lines.where(~F.col("line").rlike(r"^\s*$"))
+        .withColumn("_unquoted", without_quotes(F.col("line")))
+        .withColumn("cells", split_cells(F.col("line"), F.col("_unquoted")))
+        .drop("_unquoted")
+    )
     first = F.col("cells")[0]
     return (
         parsed.withColumn("n_cells", F.size("cells"))

@@ -36,16 +36,17 @@ def rank_in_file(
     be unique within ``part``.
     """
     chunk = F.floor(F.col(order) / F.lit(chunk_lines)).cast("long")
-    staged = df.withColumn("_chunk", chunk)
     local_w = Window.partitionBy(part, "_chunk").orderBy(order)
-    staged = staged.withColumn("_local_rn", F.row_number().over(local_w))
+    numbered = df.withColumn("_chunk", chunk).withColumn("_local_rn", F.row_number().over(local_w))
     if prev_of:
-        staged = staged.withColumn("_local_prev", F.lag(prev_of).over(local_w))
+        numbered = numbered.withColumn("_local_prev", F.lag(prev_of).over(local_w))
 
-    aggs = [F.count(F.lit(1)).alias("_chunk_n")]
+    # Per-chunk stats come from the numbered rows, which are already clustered
+    # by (file, chunk): no second pass over the input and no extra shuffle.
+    aggs = [F.max("_local_rn").alias("_chunk_n")]
     if prev_of:
         aggs.append(F.max_by(F.col(prev_of), F.col(order)).alias("_chunk_last"))
-    chunks = df.withColumn("_chunk", chunk).groupBy(part, "_chunk").agg(*aggs)
+    chunks = numbered.groupBy(part, "_chunk").agg(*aggs)
     file_w = Window.partitionBy(part).orderBy("_chunk")
     offsets = chunks.withColumn(
         "_offset", F.coalesce(F.sum("_chunk_n").over(file_w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
@@ -54,7 +55,7 @@ def rank_in_file(
     if prev_of:
         offsets = offsets.withColumn("_prev_chunk_last", F.lag("_chunk_last").over(file_w))
         cols.append("_prev_chunk_last")
-    out = staged.join(offsets.select(*cols), [part, "_chunk"], "inner")
+    out = numbered.join(offsets.select(*cols), [part, "_chunk"], "inner")
     out = out.withColumn("rn", (F.col("_offset") + F.col("_local_rn")).cast("long"))
     if prev_of:
         out = out.withColumn(

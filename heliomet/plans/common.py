@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from heliomet.operators import conform
 from heliomet.operators.archive import archive_file_filter, archive_records
+from heliomet.session import materialize
 from heliomet.sources.tables import Tables
 
 # Reporting time used when the session does not set ``heliomet.as_of``: the
@@ -85,21 +86,6 @@ def md_batch(t: Tables, with_lineage: bool = True) -> DataFrame:
     return batch if with_lineage else batch.drop("file_path", "line_no")
 
 
-def materialize(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` to a fresh folder under the shared work root and read it back.
-
-    Used where one intermediate feeds several branches of a job: it is computed
-    once, later stages read it with column pruning, and the lineage is cut so a
-    lost executor does not recompute the whole upstream plan.
-    """
-    from heliomet.session import fresh_folder
-
-    spark = df.sparkSession
-    path = fresh_folder(spark, purpose)
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
-
-
 class ArchiveRun:
     """Intermediate results of one pass over the archive files, each computed once.
 
