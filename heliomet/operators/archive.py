@@ -37,8 +37,8 @@ def type_constants(data_type: Column) -> tuple[Column, Column, Column]:
     return n, cadence, last
 
 
-def archive_records(lines: DataFrame, types: tuple[str, ...] = QUALIFIED_TYPES, data_rows_only: bool = False) -> DataFrame:
-    """Record rows of archive files of the given types.
+def archive_records(lines: DataFrame, types: tuple[str, ...] = QUALIFIED_TYPES, rows: str = "record") -> DataFrame:
+    """Record rows (``rows="record"``) or data rows (``rows="data"``) of archive files of the given types.
 
     Output: ``data_type, station, acronym, file_path, line_no, cells, n_cells, ts``.
     Types without a cadence (TD, INDEFINIDO) are not qualified: asking for them is an error.
@@ -52,7 +52,7 @@ def archive_records(lines: DataFrame, types: tuple[str, ...] = QUALIFIED_TYPES,
         F.col("data_type").isin(*types)
     )
     parsed = parse_lines(selected)
-    keep = F.col("record") & F.col("is_data") if data_rows_only else F.col("record")
+    keep = F.col("is_data") if rows == "data" else F.col("record")
     station = F.lower(station_segment(path))
     return parsed.where(keep).select(
         "data_type",

@@ -65,9 +65,14 @@ def live_data_rows(lines: DataFrame) -> DataFrame:
 
 
 def latest_reading_per_station(lines: DataFrame) -> DataFrame:
-    """Greatest data-row time over each station's latest delivery per type."""
-    rows = delivery_rows(lines, latest_deliveries(lines))
-    return rows.groupBy("station").agg(F.max(F.when(F.col("is_data"), F.col("ts"))).alias("latest_ts"))
+    """Greatest data-row time over each station's latest delivery per type.
+
+    Every station with a live delivery has a row (``latest_ts`` null without readings).
+    """
+    latest = latest_deliveries(lines)
+    rows = delivery_rows(lines, latest)
+    readings = rows.groupBy("station").agg(F.max(F.when(F.col("is_data"), F.col("ts"))).alias("latest_ts"))
+    return latest.select("station").distinct().join(readings, "station", "left")
 
 
 def _freshness(df: DataFrame, as_of: dt.datetime) -> DataFrame:
@@ -127,8 +132,8 @@ def recent_station_stats(lines: DataFrame, registry: DataFrame, as_of: dt.dateti
     named = latest_named_rows(lines, registry).where(F.col("is_data"))
     cutoff = wall_lit(as_of - dt.timedelta(hours=RECENT_HOURS))
     recent = F.col("timestamp") >= cutoff
-    w = Window.partitionBy("station", "data_type")
-    kept = named.withColumn("_any_recent", F.max(recent).over(w)).where(
+    flags = named.groupBy("station", "data_type").agg(F.max(recent).alias("_any_recent"))
+    kept = named.join(flags, ["station", "data_type"], "inner").where(
         recent | ~F.coalesce(F.col("_any_recent"), F.lit(False))
     )
     values = kept.select("station", "data_type", F.explode(measure_values(kept)).alias("variable", "value"))

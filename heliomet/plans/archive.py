@@ -61,7 +61,7 @@ def monthly_day_quality(spark: SparkSession, folder: str) -> DataFrame:
 def coverage_span(spark: SparkSession, folder: str) -> DataFrame:
     """First and last date per station-month of archive readings and the days between."""
     t = tables(spark, folder)
-    records = archive_records(t.logger_lines)
+    records = archive_records(t.logger_lines, rows="data")
     return daycheck.coverage_span(records).select(
         "acronym", "data_type", "year_month", "first_date", "last_date", "span_days"
     )
