@@ -36,14 +36,16 @@ def time_text(ts: Column) -> Column:
     return F.date_format(ts, "yyyy-MM-dd HH:mm:ss")
 
 
-def ranked_records(records: DataFrame) -> DataFrame:
+def ranked_records(records: DataFrame, stage: bool = True) -> DataFrame:
     """Archive record rows with file rank, previous row's time and type constants.
 
     The parsed rows (a few narrow columns) are staged once in the shared work
     folder: ranking and block building read them several times, and parsing
-    is the costly step.
+    is the costly step.  Pass ``stage=False`` when ``records`` is already staged.
     """
-    base = materialize(records.select("data_type", "station", "acronym", "file_path", "line_no", "ts"), "records")
+    base = records.select("data_type", "station", "acronym", "file_path", "line_no", "ts")
+    if stage:
+        base = materialize(base, "records")
     ranked = rank_in_file(base, prev_of="ts")
     n, cadence, last = type_constants(F.col("data_type"))
     return ranked.withColumn("n_per_day", n).withColumn("cadence", cadence).withColumn("last_sod", last)

@@ -53,9 +53,9 @@ def md_archive_files(t: Tables) -> DataFrame:
     )
 
 
-def admit_batch(t: Tables) -> DataFrame:
+def admit_batch(t: Tables, canon: DataFrame | None = None) -> DataFrame:
     """Accept or reject each MD archive file as a consolidation batch."""
-    canon = md_canonical(t)
+    canon = md_canonical(t) if canon is None else canon
     per_file = canon.groupBy("file_path").agg(
         F.count(F.lit(1)).alias("n"),
         F.count("acronym").alias("with_station"),
@@ -75,13 +75,18 @@ def admit_batch(t: Tables) -> DataFrame:
     )
 
 
-def md_batch(t: Tables, with_lineage: bool = True) -> DataFrame:
+def md_batch(t: Tables, with_lineage: bool = True, records: DataFrame | None = None) -> DataFrame:
     """The MD consolidation batch: admitted files' rows, canonical, cleaned and typed,
-    rows without a valid timestamp dropped.  Keeps ``file_path`` and ``line_no``."""
+    rows without a valid timestamp dropped.  Keeps ``file_path`` and ``line_no``.
+
+    The canonical rows feed both the per-file admission and the typed rows, so
+    they are staged once in the work folder.
+    """
     _, measures = md_layout(t)
-    canon = md_canonical(t)
+    recs = None if records is None else records.where(F.col("data_type") == "MD")
+    canon = materialize(md_canonical(t, recs), "md-canonical")
     typed = conform.typed_canonical(canon, measures, clean=True).where(F.col("timestamp").isNotNull())
-    admitted = admit_batch(t).where(F.col("admitted")).select("file_path")
+    admitted = admit_batch(t, canon).where(F.col("admitted")).select("file_path")
     batch = typed.join(admitted, "file_path", "left_semi")
     return batch if with_lineage else batch.drop("file_path", "line_no")
 
@@ -107,11 +112,16 @@ class ArchiveRun:
             self._done[name] = materialize(build(), name)
         return self._done[name]
 
+    @property
+    def records(self) -> DataFrame:
+        """Parsed record rows of every archive file of a qualified type, with cells."""
+        return self._once("records", lambda: archive_records(self.t.logger_lines))
+
     @property
     def members(self) -> DataFrame:
         from heliomet.operators.daycheck import block_members, ranked_records
 
-        return self._once("members", lambda: block_members(ranked_records(archive_records(self.t.logger_lines))))
+        return self._once("members", lambda: block_members(ranked_records(self.records, stage=False)))
 
     @property
     def verdicts(self) -> DataFrame:
@@ -123,7 +133,7 @@ class ArchiveRun:
 
     @property
     def md_batch(self) -> DataFrame:
-        return self._once("md-batch", lambda: md_batch(self.t))
+        return self._once("md-batch", lambda: md_batch(self.t, records=self.records))
 
     def quarantine_sets(self) -> tuple[DataFrame, DataFrame, DataFrame]:
         """(set rows, ledger entries, block ids) of the failing blocks."""
