@@ -188,9 +188,9 @@ def row_outcomes(members: DataFrame, verdicts: DataFrame) -> DataFrame:
 
 def calendar_day_check(records: DataFrame) -> DataFrame:
     """Judge each (file, calendar date) group of timed record rows, ordered by line."""
-    timed = records.where(F.col("ts").isNotNull()).select(
+    timed = materialize(records.where(F.col("ts").isNotNull()).select(
         "data_type", "acronym", "file_path", "line_no", "ts", F.to_date("ts").alias("day")
-    )
+    ), "timed-records")
     # Order within a day: rank by line inside (file, day) groups, which hold at
     # most a day's rows plus faults, so no whole file goes to one task.
     ranked = rank_in_file(timed.withColumn("_grp", F.concat_ws("\u0000", "file_path", F.col("day").cast("string"))),

@@ -55,8 +55,29 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     target = spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:
         return df
-    spread = df.repartition(target, F.col("file_path"), F.floor(F.col("line_no") / F.lit(CHUNK_LINES)))
-    return materialize(spread, "lines")
+    key = (spark.sparkContext.applicationId, _source_version(spark, table_path(folder, "logger_lines")), target)
+    staged = _SPREAD_COPIES.get(key)
+    if staged is None:
+        spread = df.repartition(target, F.col("file_path"), F.floor(F.col("line_no") / F.lit(CHUNK_LINES)))
+        staged = materialize(spread, "lines").inputFiles()[0].rsplit("/", 1)[0]
+        _SPREAD_COPIES[key] = staged
+    return spark.read.parquet(staged)
+
+
+# Spread copies made in this application, by source version; a changed source
+# (new size or modification time) gets a new copy.
+_SPREAD_COPIES: dict = {}
+
+
+def _source_version(spark: SparkSession, path: str) -> tuple:
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    total, latest = 0, 0
+    for status in fs.listStatus(jpath):
+        total += status.getLen()
+        latest = max(latest, status.getModificationTime())
+    return (jpath.toString(), total, latest)
 
 
 class Tables:
