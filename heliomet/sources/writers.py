@@ -50,6 +50,19 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def has_data(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` holds at least one data file (hidden and marker files aside)."""
+    fs, jpath, _ = _fs(spark, path)
+    if not fs.exists(jpath):
+        return False
+    files = fs.listFiles(jpath, True)
+    while files.hasNext():
+        name = files.next().getPath().getName()
+        if not name.startswith(("_", ".")):
+            return True
+    return False
+
+
 def write_monthly_partitions(rows: DataFrame, target: str, overwrite: bool = False) -> None:
     """Store canonical rows by ``acronym`` and ``year_month`` (``yyyy-MM``), exact repeats dropped.
 
@@ -62,7 +75,7 @@ def write_monthly_partitions(rows: DataFrame, target: str, overwrite: bool = Fal
         (staged.repartition("acronym", "year_month").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("acronym", "year_month").parquet(target))
         return
-    if path_exists(spark, target):
+    if has_data(spark, target):
         stored = spark.read.parquet(target).select("acronym", "year_month").distinct()
         staged = staged.join(stored, ["acronym", "year_month"], "left_anti")
     staged.repartition("acronym", "year_month").write.mode("append").partitionBy("acronym", "year_month").parquet(target)

@@ -30,7 +30,7 @@ from heliomet.functions.timeutil import age_hours, freshness_status
 from heliomet.operators.lines import parse_lines
 from heliomet.operators.naming import measure_values, prepared_registry
 from heliomet.sources.config import HEADER_SUFFIX, read_station_manifest
-from heliomet.sources.writers import path_exists
+from heliomet.sources.writers import has_data
 
 LINES_SCHEMA = T.StructType([
     T.StructField("station", T.StringType()),
@@ -83,7 +83,7 @@ def upsert_first_arrival(batch: DataFrame, target: str, staging_root: str, batch
     """Merge a batch into the target table; only touched (station, type) partitions are rewritten."""
     spark = batch.sparkSession
     incoming = first_arrivals(batch)
-    if path_exists(spark, target):
+    if has_data(spark, target):
         touched = incoming.select("station", "data_type").distinct()
         current = spark.read.parquet(target).join(touched, ["station", "data_type"], "left_semi")
         merged = first_arrivals(current.unionByName(incoming))
@@ -132,7 +132,7 @@ def start_freshness(spark: SparkSession, landing: str, state_table: str, checkpo
 def freshness_board(spark: SparkSession, manifest: DataFrame, state_table: str, as_of: dt.datetime) -> DataFrame:
     """Every manifest station with its newest reading and status judged at ``as_of``."""
     stations = manifest.select(F.lower("station").alias("station")).distinct()
-    if path_exists(spark, state_table):
+    if has_data(spark, state_table):
         state = spark.read.parquet(state_table)
     else:
         state = spark.createDataFrame([], "station string, latest_ts timestamp_ntz")
