@@ -111,3 +111,37 @@ def test_row_outcomes_cover_every_record_row(spark):
     records = archive_records(spark.read.parquet(f"{folder('odd')}/logger_lines.parquet"))
     assert outcomes.count() == records.count()
     assert outcomes.select("file_path", "line_no").distinct().count() == outcomes.count()
+
+
+@pytest.mark.parametrize("data", ["sf0.01", "odd"])
+def test_calendar_days_match_model(spark, data):
+    lines = pq.read_table(f"{folder(data)}/logger_lines.parquet").to_pylist()
+    by_file = defaultdict(list)
+    for r in lines:
+        by_file[r["file_path"]].append(r)
+    expected = {}
+    for path, rows in by_file.items():
+        segs = path.split("/")
+        name = segs[-1].upper()
+        if not name.endswith(".DAT") or "coleta" not in segs or "live" in segs[:-1]:
+            continue
+        i = segs.index("coleta")
+        if i + 1 >= len(segs) - 1:
+            continue
+        kind = next((t for t, sfx in (("MD", ("_AMB.DAT", "_MD.DAT")), ("SD", ("_RAD_01.DAT", "_SD.DAT")),
+                                      ("TD", ("_TD.DAT",)), ("WD", ("_ANE.DAT", "_10.DAT", "_25.DAT", "_50.DAT")))
+                     if any(s in name for s in sfx)), None)
+        if kind not in ROWS_PER_DAY:
+            continue
+        days = defaultdict(list)
+        for r in sorted(rows, key=lambda r: r["line_no"]):
+            if not r["line"].strip():
+                continue
+            cells = brute.split_cells(r["line"])
+            ts = brute.parse_ts(cells[0])
+            if brute.is_record(cells) and ts is not None:
+                days[ts.date()].append((r["line_no"], 0, ts))
+        for day, members in days.items():
+            expected[(path, day)] = brute.verdict(members, kind)[0]
+    got = {(r.file_path, r.day): r.verdict for r in archive.calendar_day_check(spark, folder(data)).collect()}
+    assert got == expected
