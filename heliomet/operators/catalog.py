@@ -23,6 +23,7 @@ from heliomet.functions.paths import (
     live_name_parts,
     station_segment,
 )
+from heliomet.functions.timeutil import instant_lit
 
 # Size below which a landed logger file is treated as a placeholder, not data.
 RAW_MIN_BYTES = 100
@@ -159,8 +160,8 @@ def arrival_summary(catalog: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Per station: newly delivered (a file over 100 bytes changed in the last 10
     minutes) and changed in the last 5 minutes (any file)."""
     ts = F.col("modified_at")
-    cut10 = F.lit(as_of - dt.timedelta(minutes=10)).cast("timestamp")
-    cut5 = F.lit(as_of - dt.timedelta(minutes=5)).cast("timestamp")
+    cut10 = instant_lit(as_of - dt.timedelta(minutes=10))
+    cut5 = instant_lit(as_of - dt.timedelta(minutes=5))
     return catalog.groupBy("station").agg(
         F.coalesce(F.max((F.col("size_bytes") > RAW_MIN_BYTES) & (ts > cut10)), F.lit(False)).alias("newly_delivered"),
         F.coalesce(F.max(ts > cut5), F.lit(False)).alias("changed_5min"),
