@@ -27,14 +27,15 @@ def rank_in_file(
     part: str = "file_path",
     order: str = "line_no",
     prev_of: str | None = None,
-    chunk_lines: int = CHUNK_LINES,
+    chunk_lines: int | None = None,
 ) -> DataFrame:
     """Add ``rn`` (1-based position by ``order`` within ``part``) and ``n_in_file``.
 
     When ``prev_of`` names a column, also add ``prev_<name>``: its value on the
     previous row of the same ``part`` (null on the first row).  ``order`` must
-    be unique within ``part``.
+    be unique within ``part``.  ``chunk_lines`` defaults to :data:`CHUNK_LINES`.
     """
+    chunk_lines = chunk_lines or CHUNK_LINES
     chunk = F.floor(F.col(order) / F.lit(chunk_lines)).cast("long")
     local_w = Window.partitionBy(part, "_chunk").orderBy(order)
     numbered = df.withColumn("_chunk", chunk).withColumn("_local_rn", F.row_number().over(local_w))

@@ -145,3 +145,15 @@ def test_calendar_days_match_model(spark, data):
             expected[(path, day)] = brute.verdict(members, kind)[0]
     got = {(r.file_path, r.day): r.verdict for r in archive.calendar_day_check(spark, folder(data)).collect()}
     assert got == expected
+
+
+def test_results_do_not_depend_on_chunking_or_partitioning(spark, monkeypatch):
+    from heliomet.operators import ordering
+
+    lines = spark.read.parquet(f"{folder('odd')}/logger_lines.parquet")
+    _, base = daycheck.day_check(lines)
+    expected = sorted(tuple(r) for r in base.collect())
+    # Files cut into chunks of 37 lines and the input spread over 7 partitions.
+    monkeypatch.setattr(ordering, "CHUNK_LINES", 37)
+    _, chunked = daycheck.day_check(lines.repartition(7))
+    assert sorted(tuple(r) for r in chunked.collect()) == expected
