@@ -15,7 +15,7 @@ from heliomet.operators.naming import prepared_registry
 from heliomet.plans.common import tables
 
 
-# Reference SQL (DuckDB, tables as views) stating what the line queries return.
+# SQL (DuckDB, tables as views) stating what the line queries return; the tests compare the jobs with it.
 TAIL_LINES_SQL = """
 SELECT file_path, line_no, line
 FROM (SELECT *, row_number() OVER (PARTITION BY file_path ORDER BY line_no DESC) AS rn FROM logger_lines)

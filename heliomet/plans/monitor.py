@@ -14,7 +14,7 @@ from heliomet.operators.naming import prepared_registry
 from heliomet.plans.common import as_of, tables
 
 
-# Reference SQL (DuckDB, tables as views) stating what the station queries return.
+# SQL (DuckDB, tables as views) stating what the station queries return; the tests compare the jobs with it.
 LIST_STATIONS_SQL = """
 SELECT station, CAST(row_number() OVER (ORDER BY station) AS INTEGER) AS rank
 FROM (SELECT DISTINCT lower(station) AS station FROM logger_lines WHERE station IS NOT NULL)

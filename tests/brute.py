@@ -1,5 +1,5 @@
 """Plain-Python models of the parsing and day-block rules, used as brute-force
-references for the Spark operators on small inputs."""
+models for the Spark operators on small inputs."""
 
 from __future__ import annotations
 
