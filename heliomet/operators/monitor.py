@@ -266,3 +266,31 @@ def sw_residual(named: DataFrame, low: float = 0.95, high: float = 1.05) -> Data
     return out.where(F.col("timestamp").isNotNull() & F.col("sw_res").isNotNull()).select(
         "file_path", "line_no", "timestamp", "sw_res", F.lit(low).alias("low"), F.lit(high).alias("high")
     )
+
+
+# Minutes per day of the solar (SD) cadence; each 1-minute mean irradiance in
+# W/m2 contributes value / 60 Wh/m2 to its day.
+SOLAR_MINUTES_PER_DAY = 1440
+
+
+def daily_irradiation(readings: DataFrame) -> DataFrame:
+    """Daily global, diffuse and direct irradiation (Wh/m2) per station.
+
+    ``readings`` are 1-minute solar rows with ``acronym, timestamp, glo_avg,
+    dif_avg, dir_avg`` and lineage ``file_path, line_no``; a minute delivered
+    more than once counts once (the last copy by file and line).  ``coverage``
+    is the share of the day's minutes with a global reading.
+    """
+    one = readings.groupBy("acronym", "timestamp").agg(
+        F.max_by(F.struct("glo_avg", "dif_avg", "dir_avg"), F.struct("file_path", "line_no")).alias("r")
+    )
+    return (
+        one.groupBy("acronym", F.to_date("timestamp").alias("day"))
+        .agg(
+            (F.sum("r.glo_avg") / 60.0).alias("global_wh_m2"),
+            (F.sum("r.dif_avg") / 60.0).alias("diffuse_wh_m2"),
+            (F.sum("r.dir_avg") / 60.0).alias("direct_wh_m2"),
+            F.count("r.glo_avg").alias("minutes"),
+        )
+        .withColumn("coverage", F.col("minutes") / F.lit(float(SOLAR_MINUTES_PER_DAY)))
+    )

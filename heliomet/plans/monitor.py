@@ -185,3 +185,21 @@ def mad_outlier_screen(spark: SparkSession, folder: str, cadence_seconds: int =
         "acronym", "timestamp", "variable", "value", "median", "mad", "robust_z", "outlier", "gap_seconds",
         "interval_ok",
     )
+
+
+def daily_irradiation(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily irradiation per station from the archive's solar readings, with day coverage."""
+    from heliomet.operators import conform
+    from heliomet.operators.archive import archive_records
+    from heliomet.session import materialize
+
+    t = tables(spark, folder)
+    measures = conform.measure_columns(t.column_aliases, "SD")
+    canon = conform.canonicalize(archive_records(t.logger_lines, ("SD",)), t.header_registry, t.column_aliases, "SD")
+    typed = conform.typed_canonical(canon.select("file_path", "line_no", "acronym", "timestamp", "year", "day", "min",
+                                                 "glo_avg", "dif_avg", "dir_avg"),
+                                    [m for m in measures if m in ("glo_avg", "dif_avg", "dir_avg")])
+    clean = conform.null_sentinels(typed, ["glo_avg", "dif_avg", "dir_avg"]).where(F.col("timestamp").isNotNull())
+    return monitor.daily_irradiation(materialize(clean, "solar-readings")).select(
+        "acronym", "day", "global_wh_m2", "diffuse_wh_m2", "direct_wh_m2", "minutes", "coverage"
+    )

@@ -79,3 +79,16 @@ def test_variable_stats_single_value(spark):
     got = {r.acronym: r for r in monitor.variable_stats(df, ["tp_sfc"]).collect()}
     assert got["AAA"].n == 1 and got["AAA"].stddev is None and got["AAA"].mean == 5.0
     assert got["BBB"].n == 0 and got["BBB"].mean is None
+
+
+def test_daily_irradiation(spark):
+    t0 = dt.datetime(2024, 1, 1, 12, 0)
+    rows = [("AAA", t0 + dt.timedelta(minutes=i), 600.0, 100.0, 500.0, "f1", i) for i in range(3)]
+    rows.append(("AAA", t0, 900.0, 150.0, 750.0, "f2", 1))  # the same minute delivered again later
+    rows.append(("AAA", t0 + dt.timedelta(minutes=5), None, 10.0, None, "f1", 9))
+    df = spark.createDataFrame(rows, "acronym string, timestamp timestamp_ntz, glo_avg double, dif_avg double, "
+                                     "dir_avg double, file_path string, line_no long")
+    r = monitor.daily_irradiation(df).first()
+    assert r.global_wh_m2 == pytest.approx((900 + 600 + 600) / 60)
+    assert r.diffuse_wh_m2 == pytest.approx((150 + 100 + 100 + 10) / 60)
+    assert r.minutes == 3 and r.coverage == pytest.approx(3 / 1440)
