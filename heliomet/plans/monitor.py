@@ -203,3 +203,32 @@ def daily_irradiation(spark: SparkSession, folder: str) -> DataFrame:
     return monitor.daily_irradiation(materialize(clean, "solar-readings")).select(
         "acronym", "day", "global_wh_m2", "diffuse_wh_m2", "direct_wh_m2", "minutes", "coverage"
     )
+
+
+# Clear-sky global irradiance below which the index is not defined (W/m2):
+# near sunrise and sunset the ratio of two small numbers is meaningless.
+MIN_CLEAR_SKY_GHI = 50.0
+
+
+def clear_sky_index(spark: SparkSession, folder: str, min_clear_sky: float = MIN_CLEAR_SKY_GHI) -> DataFrame:
+    """Measured global irradiance over clear-sky global irradiance for every live solar reading.
+
+    The measured value is the first registered name containing ``glo`` and ``avg``;
+    the index is null without coordinates, without a measurement, or when the
+    clear-sky value is below ``min_clear_sky``.
+    """
+    from heliomet.functions.parse import parse_number
+
+    t = tables(spark, folder)
+    rows = _live_rows(t).where(F.col("data_type") == "SD").withColumn(
+        "header_key", F.concat(F.col("data_type"), F.lit("_RAW_HEADER"))
+    )
+    positions = monitor.shortwave_positions(prepared_registry(t.header_registry)).select(
+        "station", "header_key", "glo_pos")
+    measured = rows.join(positions, ["station", "header_key"], "inner").withColumn(
+        "ghi", parse_number(F.get(F.col("cells"), F.col("glo_pos") - 1)))
+    dim = monitor.station_dimension(t.station_sites, monitor.list_stations(t.logger_lines))
+    with_sky = monitor.add_clear_sky(monitor.attach_coordinates(measured, dim))
+    index = F.when(F.col("clearsky_ghi") >= min_clear_sky, F.col("ghi") / F.col("clearsky_ghi"))
+    return with_sky.select("station", "file_path", "line_no", "timestamp", "ghi", "clearsky_ghi",
+                           index.alias("clear_sky_index"))
