@@ -126,15 +126,31 @@ def latest_named_rows(lines: DataFrame, registry: DataFrame) -> DataFrame:
     return coerce_types(named)
 
 
+def _latest_with_names(lines: DataFrame, registry: DataFrame) -> DataFrame:
+    """Each station's latest delivery per type that has registry names, with the names."""
+    from heliomet.operators.naming import prepared_registry
+    from heliomet.sources.config import HEADER_SUFFIX
+
+    latest = latest_deliveries(lines).withColumn("header_key", F.concat(F.col("data_type"), F.lit(HEADER_SUFFIX)))
+    return latest.join(prepared_registry(registry), ["station", "header_key"], "inner")
+
+
 def dataset_overview(lines: DataFrame, registry: DataFrame) -> DataFrame:
-    """Rows, registered columns and time span of each station's latest delivery per type."""
+    """Rows, registered columns and time span of each station's latest delivery per type.
+
+    A delivery without record rows still has its row (0 rows, null times).
+    """
     named = latest_named_rows(lines, registry).where(F.col("record"))
-    return named.groupBy("station", "data_type").agg(
+    stats = named.groupBy("station", "data_type").agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.first(F.size("names")).cast("int").alias("n_columns"),
         F.min("timestamp").alias("first_ts"),
         F.max("timestamp").alias("last_ts"),
     )
+    entries = _latest_with_names(lines, registry).select("station", "data_type", F.size("names").cast("int").alias("n_columns"))
+    return entries.join(stats, ["station", "data_type"], "left").select(
+        "station", "data_type", F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows"), "n_columns",
+        "first_ts", "last_ts",
+    )
 
 
 def recent_station_stats(lines: DataFrame, registry: DataFrame, as_of: dt.datetime) -> DataFrame:
@@ -148,13 +164,20 @@ def recent_station_stats(lines: DataFrame, registry: DataFrame, as_of: dt.dateti
         recent | ~F.coalesce(F.col("_any_recent"), F.lit(False))
     )
     values = kept.select("station", "data_type", F.explode(measure_values(kept)).alias("variable", "value"))
-    return values.groupBy("station", "data_type", "variable").agg(
+    stats = values.groupBy("station", "data_type", "variable").agg(
         F.count("value").alias("n"),
         F.avg("value").alias("mean"),
         F.min("value").alias("min"),
         F.max("value").alias("max"),
         F.stddev_samp("value").alias("stddev"),
     )
+    # Every registered measure of every latest delivery has a row, even without readings.
+    variables = _latest_with_names(lines, registry).select(
+        "station", "data_type", F.explode("measure_names").alias("variable"))
+    return variables.join(stats, ["station", "data_type", "variable"], "left").select(
+        "station", "data_type", "variable", F.coalesce("n", F.lit(0)).cast("long").alias("n"),
+        "mean", "min", "max", "stddev",
+    )
 
 
 def filter_recent(lines: DataFrame, as_of: dt.datetime) -> DataFrame:
