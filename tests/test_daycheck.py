@@ -157,3 +157,25 @@ def test_results_do_not_depend_on_chunking_or_partitioning(spark, monkeypatch):
     monkeypatch.setattr(ordering, "CHUNK_LINES", 37)
     _, chunked = daycheck.day_check(lines.repartition(7))
     assert sorted(tuple(r) for r in chunked.collect()) == expected
+
+
+def test_quarantine_entries_match_model(spark):
+    blocks, verdicts = _archive_model("sf0.01")
+    long_names = {"SD": "Solarimetricos", "MD": "Meteorologicos", "WD": "Anemometricos"}
+    expected = {}
+    for (path, anchor) in sorted(verdicts):
+        verdict = verdicts[(path, anchor)][0]
+        if verdict == "ok":
+            continue
+        dates = []
+        for _, _, ts in blocks[(path, anchor)]:
+            if ts is not None and ts.strftime("%Y-%m-%d") not in dates:
+                dates.append(ts.strftime("%Y-%m-%d"))
+        acronym = path.split("/")[path.split("/").index("coleta") + 1].upper()
+        name = path.split("/")[-1].upper()
+        kind = next(t for t, sfx in (("MD", ("_AMB.DAT", "_MD.DAT")), ("SD", ("_RAD_01.DAT", "_SD.DAT")),
+                                     ("WD", ("_ANE.DAT", "_10.DAT", "_25.DAT", "_50.DAT"))) if any(s in name for s in sfx))
+        key = f"{acronym}/{long_names[kind]}/{acronym}_{kind}_{'_'.join(dates)}_problemas.csv"
+        expected.setdefault(key, verdict)
+    got = {r.path: r.problema for r in archive.quarantine_entries(spark, folder("sf0.01")).collect()}
+    assert got == expected
