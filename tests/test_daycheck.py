@@ -179,3 +179,18 @@ def test_quarantine_entries_match_model(spark):
         expected.setdefault(key, verdict)
     got = {r.path: r.problema for r in archive.quarantine_entries(spark, folder("sf0.01")).collect()}
     assert got == expected
+
+
+@pytest.mark.parametrize("data", ["sf0.01", "odd"])
+def test_outcomes_match_model(spark, data):
+    blocks, verdicts = _archive_model(data)
+    flags = defaultdict(set)
+    for key, members in blocks.items():
+        for line_no, _, _ in members:
+            flags[(key[0], line_no)].add(verdicts[key][0] == "ok")
+    got = {(r.file_path, r.line_no): r.outcome for r in archive.archive_outcomes(spark, folder(data)).collect()}
+    for key, outcome in got.items():
+        f = flags.get(key, set())
+        want = "both" if f == {True, False} else "good" if f == {True} else "quarantined" if f == {False} else "unassigned"
+        assert outcome == want, key
+    assert set(flags) <= set(got)
