@@ -66,11 +66,25 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
 
     The folder itself is not created; the first write creates it.
     """
-    root = work_root(spark)
-    name = f"{purpose}-{uuid.uuid4().hex[:12]}"
-    if root.startswith("file:"):
-        root = root[len("file:"):]
-    return f"{root}/heliomet/{name}"
+    return f"{work_root(spark)}/heliomet/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+# Staged copies that this process made under the work root.
+_STAGED: list[str] = []
+
+
+def remove_staged(spark: SparkSession) -> int:
+    """Delete the intermediate tables that jobs of this process staged; returns how many.
+
+    Call it once the results of the jobs are written or collected: a DataFrame
+    that still reads a staged copy can't be evaluated afterwards.
+    """
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    removed = 0
+    while _STAGED:
+        path = jvm.org.apache.hadoop.fs.Path(_STAGED.pop())
+        removed += bool(path.getFileSystem(conf).delete(path, True))
+    return removed
 
 
 def materialize(df, purpose: str):
@@ -82,5 +96,6 @@ def materialize(df, purpose: str):
     """
     spark = df.sparkSession
     path = fresh_folder(spark, purpose)
+    _STAGED.append(path)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
