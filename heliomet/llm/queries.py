@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from heliomet.llm.exact_dedup import exact_duplicates
+from heliomet.llm.near_dedup import near_duplicates
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -15,3 +16,9 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """For each document, which of its equal texts stays, how many there are, and the text's digest."""
     return exact_duplicates(_table(spark, folder, "documents")).select(
         "document.doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """For each document, the group of texts that share four fifths of their four-word shingles with it."""
+    return near_duplicates(_table(spark, folder, "documents"), shingle_words=4).select(
+        "document.doc_id", "n_shingles", "component_id", "kept")

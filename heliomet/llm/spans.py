@@ -74,8 +74,8 @@ def hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray
     return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
 
 
-def windows(hashed: np.ndarray, owners: np.ndarray, size: int) -> np.ndarray:
-    """Hashes of every ``size`` consecutive words; those that span two texts are included and must be left out."""
+def windows(hashed: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of every ``size`` consecutive words; those that span two texts are included."""
     total = np.zeros(max(len(hashed) - size + 1, 0), np.uint64)
     for k in range(size):
         total = total * np.uint64(_BASE) + hashed[k : k + len(total)]
