@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from heliomet.llm.exact_dedup import exact_duplicates
 from heliomet.llm.near_dedup import near_duplicates
+from heliomet.llm.quality import judge_quality
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -22,3 +23,10 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """For each document, the group of texts that share four fifths of their four-word shingles with it."""
     return near_duplicates(_table(spark, folder, "documents"), shingle_words=4).select(
         "document.doc_id", "n_shingles", "component_id", "kept")
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """For each document, the counts that the quality rules use and whether it stays."""
+    judged = judge_quality(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+    return judged.select("document.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                         "base_failed", "kept", "n_echo_words")
