@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from heliomet.llm.exact_dedup import exact_duplicates
+from heliomet.llm.mixing import mix_sources
 from heliomet.llm.near_dedup import near_duplicates
 from heliomet.llm.quality import judge_quality
 
@@ -30,3 +32,9 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     judged = judge_quality(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
     return judged.select("document.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          "base_failed", "kept", "n_echo_words")
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """For each document, the words that a mix of all sources at weights 5, 2, 1 takes from it."""
+    return mix_sources(_table(spark, folder, "documents")).select(
+        "document.doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
