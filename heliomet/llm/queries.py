@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heliomet.llm.exact_dedup import exact_duplicates
 from heliomet.llm.mixing import mix_sources
 from heliomet.llm.near_dedup import near_duplicates
+from heliomet.llm.pieces import encode_pieces
 from heliomet.llm.quality import judge_quality
 
 
@@ -38,3 +41,10 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """For each document, the words that a mix of all sources at weights 5, 2, 1 takes from it."""
     return mix_sources(_table(spark, folder, "documents")).select(
         "document.doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def piece_ids(spark: SparkSession, folder: str, model_file: str | None = None) -> DataFrame:
+    """For each document, the ids of its SentencePiece pieces and whether they decode to the text."""
+    model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    encoded = encode_pieces(_table(spark, folder, "documents"), model_file, keep=["doc_id"])
+    return encoded.select("document.doc_id", F.size("token_ids").cast("long").alias("n_tokens"), "restored", "token_ids")
