@@ -7,6 +7,7 @@ are put together from the stored results by array operations.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Callable
 
 import numpy as np
@@ -29,13 +30,13 @@ def chunks(texts: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray,
 class ChunkTable:
     """Arrays of numbers by chunk, looked up by 64-bit hash.
 
-    ``compute`` gets a list of distinct chunks (bytes) and returns an array for
-    each.  The table starts afresh beyond ``limit`` chunks, so memory is bounded.
+    ``compute`` gets a list of distinct chunks (bytes) and returns a list of
+    numbers for each.  The table starts afresh beyond ``limit`` chunks, so memory is bounded.
     Among a million stored chunks, a new one meets an equal hash with a
     probability of 5e-14.
     """
 
-    def __init__(self, compute: Callable[[list[bytes]], list[np.ndarray]], dtype, limit: int = 1_500_000):
+    def __init__(self, compute: Callable[[list[bytes]], list[list[int]]], dtype, limit: int = 1_500_000):
         self.compute, self.dtype, self.limit = compute, dtype, limit
         self._clear()
 
@@ -55,8 +56,8 @@ class ChunkTable:
             raw = data.tobytes()
             found = self.compute([raw[starts[i] : ends[i]] for i in first[new]])
             n = len(self.bounds) - 1
-            self.values = np.concatenate([self.values, *found]).astype(self.dtype, copy=False)
-            self.bounds = np.append(self.bounds, self.bounds[-1] + np.cumsum([len(f) for f in found]))
+            self.values = np.concatenate([self.values, np.fromiter(itertools.chain.from_iterable(found), self.dtype)])
+            self.bounds = np.append(self.bounds, self.bounds[-1] + np.cumsum(list(map(len, found))))
             self.slots = np.insert(self.slots, at[new], np.arange(n, n + len(found), dtype=np.int32))
             self.keys = np.insert(self.keys, at[new], keys[new])
             at = np.searchsorted(self.keys, keys)
@@ -67,3 +68,20 @@ class ChunkTable:
         lengths = self.bounds[slots + 1] - self.bounds[slots]
         begins = np.cumsum(lengths) - lengths
         return self.values[np.arange(lengths.sum()) + np.repeat(self.bounds[slots] - begins, lengths)], lengths
+
+
+_LETTERS = np.isin(np.arange(256), list(b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"))
+_MARKS = np.array([33 <= b < 127 and not chr(b).isalnum() for b in range(256)])
+
+
+def word_ends(data: np.ndarray, special: list[str]) -> np.ndarray:
+    """Where an ASCII letter meets an ASCII mark: split patterns end a word there.
+
+    Places that occur inside one of the ``special`` strings are left out, so that
+    these stay in one chunk.
+    """
+    marks = _MARKS.copy()
+    marks[[ord(b) for s in special for a, b in zip(s, s[1:]) if a.isalpha() and ord(b) < 128]] = False
+    cuts = np.zeros(len(data), bool)
+    cuts[1:] = _LETTERS[data[:-1]] & marks[data[1:]]
+    return cuts

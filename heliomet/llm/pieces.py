@@ -49,7 +49,7 @@ class PieceCodec:
         self.automaton.make_automaton()
         self.raw_bytes = np.frombuffer(b"".join(self.raw), np.uint8)
         self.raw_ends = np.cumsum([len(r) for r in self.raw])
-        self.table = ChunkTable(lambda new: [np.array(self.encode_chunk(c.decode()), np.int32) for c in new], np.int32)
+        self.table = ChunkTable(lambda new: [self.encode_chunk(c.decode()) for c in new], np.int32)
 
     def _merged(self, text: str) -> list[int]:
         """The pieces of a short text after all merges, best score first."""
