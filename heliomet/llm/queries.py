@@ -12,12 +12,19 @@ from heliomet.llm.mixing import mix_sources
 from heliomet.llm.near_dedup import near_duplicates
 from heliomet.llm.pieces import encode_pieces
 from heliomet.llm.quality import judge_quality
+from heliomet.llm.token_counts import count_tokens
+from heliomet.llm.token_files import read_documents, write_token_files
+from heliomet.session import fresh_folder
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def _tokenizer(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """For each document, which of its equal texts stays, how many there are, and the text's digest."""
     return exact_duplicates(_table(spark, folder, "documents")).select(
@@ -43,8 +50,20 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
         "document.doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
 
 
-def piece_ids(spark: SparkSession, folder: str, model_file: str | None = None) -> DataFrame:
+def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
     """For each document, the ids of its SentencePiece pieces and whether they decode to the text."""
-    model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    encoded = encode_pieces(_table(spark, folder, "documents"), model_file, keep=["doc_id"])
+    encoded = encode_pieces(_table(spark, folder, "documents"), _tokenizer("piece_bpe_32k.model"), keep=["doc_id"])
     return encoded.select("document.doc_id", F.size("token_ids").cast("long").alias("n_tokens"), "restored", "token_ids")
+
+
+def token_lengths(spark: SparkSession, folder: str) -> DataFrame:
+    """For each document, its exact number of tokens and how much of it fits 2,048 tokens."""
+    counted = count_tokens(_table(spark, folder, "documents"), _tokenizer("word_bpe_49k.json"), 2048, keep=["doc_id"])
+    return counted.select("document.doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > 2048).alias("over_limit"), "fit_bytes")
+
+
+def token_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents as one stream of token ids, and report what the files hold of each."""
+    parts = write_token_files(_table(spark, folder, "documents"), fresh_folder(spark, "token-files"),
+                              _tokenizer("byte_bpe_50k.json"), end_id=2)
+    return read_documents(parts).withColumnRenamed("id", "doc_id")
