@@ -14,9 +14,20 @@ from heliomet.llm.pieces import encode_pieces
 from heliomet.llm.quality import judge_quality
 from heliomet.llm.token_counts import count_tokens
 from heliomet.llm.token_files import read_documents, write_token_files
+from heliomet.llm.url_filter import judge_urls
 from heliomet.session import fresh_folder
 
 
+# Host, beginning of the path, and what to do with the pages there.
+URL_RULES = [
+    ("org", "/", "allow"),
+    ("example.org", "/es/", "block"),
+    ("example.org", "/en/1", "block"),
+    ("com", "/fr/", "allow"),
+    ("com", "/de/", "block"),
+]
+
+
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
@@ -67,3 +78,9 @@ def token_stream(spark: SparkSession, folder: str) -> DataFrame:
     parts = write_token_files(_table(spark, folder, "documents"), fresh_folder(spark, "token-files"),
                               _tokenizer("byte_bpe_50k.json"), end_id=2)
     return read_documents(parts).withColumnRenamed("id", "doc_id")
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """For each page, the URL rule that fits and whether to keep the page."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return judge_urls(_table(spark, folder, "pages"), rules)
