@@ -15,6 +15,7 @@ from heliomet.llm.quality import judge_quality
 from heliomet.llm.token_counts import count_tokens
 from heliomet.llm.token_files import read_documents, write_token_files
 from heliomet.llm.url_filter import judge_urls
+from heliomet.llm.warc import read_archives, write_archives
 from heliomet.session import fresh_folder
 
 
@@ -84,3 +85,11 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """For each page, the URL rule that fits and whether to keep the page."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
     return judge_urls(_table(spark, folder, "pages"), rules)
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to archives, storing equal pages once, and report the records read back."""
+    archives = write_archives(_table(spark, folder, "pages"), fresh_folder(spark, "archives"))
+    return read_archives(archives, payload=False).select(
+        F.col("record_id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        F.col("refers_to").cast("long").alias("refers_to"))
