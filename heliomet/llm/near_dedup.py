@@ -102,7 +102,7 @@ def _candidates(classes: DataFrame) -> DataFrame:
 def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs whose full shingle sets are at least ``percent`` per cent alike."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("row")).distinct()
-    found = texts.join(wanted, "row", "left_semi").select("row", "text")
+    found = texts.join(wanted.hint("merge"), "row", "left_semi").select("row", "text")
     sets = materialize(found.mapInArrow(_sets(size), "row long, shingles array<long>"), "shingle-sets")
     both = pairs.join(sets.select(F.col("row").alias("a"), F.col("shingles").alias("x")), "a").join(
         sets.select(F.col("row").alias("b"), F.col("shingles").alias("y")), "b")
