@@ -24,9 +24,13 @@ def written(uri: str) -> Iterator[pa.NativeFile]:
     files, path = store(uri)
     files.create_dir(path.rpartition("/")[0], recursive=True)
     part = f"{path}.{uuid.uuid4().hex}.part"
-    with files.open_output_stream(part) as out:
-        yield out
-    files.move(part, path)
+    try:
+        with files.open_output_stream(part) as out:
+            yield out
+        files.move(part, path)
+    except BaseException:
+        files.delete_file(part)
+        raise
 
 
 def opened(uri: str) -> pa.NativeFile:

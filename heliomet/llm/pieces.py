@@ -19,6 +19,7 @@ import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from heliomet.llm import spans
 from heliomet.llm.chunks import ChunkTable, chunks
@@ -144,4 +145,4 @@ def encode_pieces(documents: DataFrame, model_file: str, text: str = "text", kee
             yield pa.record_batch([batch["document"], ids, same], ["document", "token_ids", "restored"])
 
     rows = documents.select(F.struct(*[F.col(f"`{c}`") for c in keep]).alias("document"), F.col(f"`{text}`").alias("text"))
-    return rows.mapInArrow(run, rows.select("document").schema.add("token_ids", "array<int>").add("restored", "boolean"))
+    return rows.mapInArrow(run, rows.select("document").schema.add("token_ids", T.ArrayType(T.IntegerType())).add("restored", "boolean"))
