@@ -73,17 +73,23 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
 _STAGED: list[str] = []
 
 
-def remove_staged(spark: SparkSession) -> int:
-    """Delete the intermediate tables that jobs of this process staged; returns how many.
+def staged_folders() -> tuple[str, ...]:
+    """The intermediate tables that jobs of this process have staged and not deleted, oldest first."""
+    return tuple(_STAGED)
+
+
+def remove_staged(spark: SparkSession, folders: tuple[str, ...] | None = None) -> int:
+    """Delete intermediate tables that jobs of this process staged, by default all; returns how many.
 
     Call it once the results of the jobs are written or collected: a DataFrame
     that still reads a staged copy can't be evaluated afterwards.
     """
     jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
     removed = 0
-    while _STAGED:
-        path = jvm.org.apache.hadoop.fs.Path(_STAGED.pop())
+    for folder in [f for f in _STAGED if folders is None or f in folders]:
+        path = jvm.org.apache.hadoop.fs.Path(folder)
         removed += bool(path.getFileSystem(conf).delete(path, True))
+        _STAGED.remove(folder)
     return removed
 
 
