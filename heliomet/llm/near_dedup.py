@@ -70,7 +70,7 @@ def shingle_sets(column, size: int):
 
 def _sketches(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in spans.portions(batches):
             sizes, digests, bands = [], [], []
             for grams in shingle_sets(batch["text"], size):
                 sizes.append(len(grams))
@@ -84,7 +84,7 @@ def _sketches(size: int):
 
 def _sets(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in spans.portions(batches):
             grams = [g.view(np.int64) for g in shingle_sets(batch["text"], size)]
             yield pa.record_batch([batch["row"], pa.array(grams, pa.list_(pa.int64()))], ["row", "shingles"])
     return run

@@ -66,7 +66,7 @@ class PieceCodec:
 
     def _may_follow(self, before: int, piece: int) -> bool:
         """Whether the merge rules keep two pieces apart, or give a first piece as such."""
-        if len(self.links) > 2_000_000:
+        if len(self.links) > 1_000_000:
             self.links.clear()
         pair = [piece] if before == _START else [before, piece]
         found = self.links[before, piece] = not self.merges or self._merged("".join(self.text[p] for p in pair)) == pair
@@ -139,7 +139,7 @@ def encode_pieces(documents: DataFrame, model_file: str, text: str = "text", kee
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = codec(model_file)
-        for batch in batches:
+        for batch in spans.portions(batches):
             ids = pieces.encode(batch["text"])
             same = pc.equal(pieces.decode(ids), pc.fill_null(batch["text"].cast(pa.binary()), b""))
             yield pa.record_batch([batch["document"], ids, same], ["document", "token_ids", "restored"])

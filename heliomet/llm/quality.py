@@ -64,7 +64,7 @@ def _dup_lines(data: np.ndarray, texts: np.ndarray, word_starts: np.ndarray) ->
 def _counts(text: str, keep: list[str]):
     """Counts of every text of the struct ``document``, which keeps the columns named by ``keep``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in spans.portions(batches):
             document, found = batch["document"], [np.zeros((len(COUNTS), 0), np.int64)]
             for _, _, data, texts in spans.slices(document.field(text)):
                 n = len(texts) - 1

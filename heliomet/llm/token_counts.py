@@ -187,7 +187,7 @@ def count_tokens(documents: DataFrame, tokenizer_file: str, budget: int = 2048,
     names = ["n_bytes", "n_tokens", "fit_bytes"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in spans.portions(batches):
             counts = counter(tokenizer_file).counts(batch["text"], budget)
             yield pa.record_batch([batch["document"], *map(pa.array, counts)], ["document", *names])
 

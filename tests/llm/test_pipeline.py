@@ -7,8 +7,8 @@ from tests.conftest import folder
 def test_stages_end_in_token_ids(spark):
     docs = spark.read.parquet(f"{folder('odd')}/documents.parquet")
     filtered = docs
-    for name, stage in corpus_pipeline.STAGES[:3]:
-        kept = stage(spark, filtered, folder("odd")).persist()
+    for name, work in corpus_pipeline.STAGES[:3]:
+        kept = work(spark, filtered, folder("odd")).persist()
         assert kept.schema == docs.schema and 0 < kept.count() < filtered.count(), name
         assert kept.join(filtered, "doc_id", "left_anti").isEmpty()
         filtered = kept
