@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from heliomet.functions.parse import clean_number, null_sentinel, parse_int, parse_timestamp
 from heliomet.functions.paths import LONG_TYPE_NAMES
-from heliomet.sources.config import alias_table, read_schema_registry, registry_names, registry_rows
+from heliomet.sources.config import alias_table, read_schema_registry, registry_names, single_entries, spelling_key
 
 # Canonical columns shared by every layout, in order.
 KEY_COLUMNS = ("acronym", "timestamp", "year", "day", "min")
@@ -38,33 +38,12 @@ def canonical_positions(registry: DataFrame, aliases: DataFrame, data_type: str)
     """Per non-empty registry entry of ``data_type``: ``canon_pos`` map from canonical
     name to the 1-based position of the first registered name that matches it
     (trimmed, case-blind, against the canonical name or an alias).
-
-    Built on the driver from the registry and the alias dictionary when the
-    registry is small (the usual case), else with DataFrame operations.
     """
-    rows = registry_rows(registry)
-    if rows is not None:
-        spell: dict[str, set[str]] = {}
-        for a in aliases.where(F.col("data_type") == data_type).select("canonical", "aliases").collect():
-            for word in [a.canonical, *(a.aliases or [])]:
-                if word is not None:
-                    spell.setdefault(word.strip().lower(), set()).add(a.canonical)
-        out = []
-        for station, key, names in rows:
-            if key != f"{data_type}_RAW_HEADER" or not names:
-                continue
-            pos: dict[str, int] = {}
-            for i, n in enumerate(names):
-                for canonical in spell.get(n.strip().lower(), ()) if n is not None else ():
-                    pos.setdefault(canonical, i + 1)
-            out.append((station, data_type, pos))
-        return registry.sparkSession.createDataFrame(
-            out, "station string, data_type string, canon_pos map<string,int>"
-        )
+    registry = single_entries(registry)
     names = read_schema_registry(registry).where(F.col("data_type") == data_type)
     spellings = alias_table(aliases).where(F.col("data_type") == data_type).select("canonical", "key")
     matches = (
-        names.join(spellings, F.lower(F.trim(names["name"])) == spellings["key"], "inner")
+        names.join(spellings, spelling_key(names["name"]) == spellings["key"], "inner")
         .groupBy("station", "data_type", "canonical")
         .agg((F.min("position") + 1).alias("pos"))
     )

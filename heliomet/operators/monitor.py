@@ -50,23 +50,10 @@ def latest_deliveries(lines: DataFrame) -> DataFrame:
     )
 
 
-# Up to this many chosen files, their paths are pushed into the line scan as an
-# IN filter (Parquet skips row groups by path statistics); beyond it a join picks them.
-MAX_PUSHED_FILES = 10_000
-
-
 def delivery_rows(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """Parsed lines of the given delivery files (``files`` has ``file_path``, ``station``, ``data_type``).
-
-    ``files`` is small (one latest delivery per station and type), so its paths
-    are read to the driver and pushed into the scan: only those files' lines are read.
-    """
+    """Parsed lines of the given delivery files (``files`` has ``file_path``, ``station``, ``data_type``)."""
     chosen = files.select("file_path", "station", "data_type")
-    paths = [r.file_path for r in chosen.select("file_path").limit(MAX_PUSHED_FILES + 1).collect()]
-    scan = lines.select("file_path", "line_no", "line")
-    if len(paths) <= MAX_PUSHED_FILES:
-        scan = scan.where(F.col("file_path").isin(paths) if paths else F.lit(False))
-    return parse_lines(scan.join(chosen, "file_path", "inner"))
+    return parse_lines(lines.select("file_path", "line_no", "line").join(chosen, "file_path", "inner"))
 
 
 def live_data_rows(lines: DataFrame) -> DataFrame:

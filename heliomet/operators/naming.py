@@ -11,42 +11,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heliomet.functions.parse import parse_number, parse_timestamp
-from heliomet.sources.config import HEADER_SUFFIX, registry_names, registry_rows
+from heliomet.sources.config import HEADER_SUFFIX, registry_names, single_entries
 
 TIMESTAMP_NAME = "TIMESTAMP"
 # Names that precede the measures in every raw layout.
 KEY_NAME_COUNT = 6
 
 
-PREPARED_SCHEMA = (
-    "station string, header_key string, names array<string>, uniq_names array<string>, uniq_idx array<int>, "
-    "measure_names array<string>, measure_idx array<int>"
-)
-
-
 def prepared_registry(registry: DataFrame) -> DataFrame:
     """Non-empty registry entries with the lookups the naming steps need.
 
     ``names``: cleaned list; ``uniq_names``/``uniq_idx``: distinct names with the
     1-based position of their first occurrence; ``measure_names``/``measure_idx``:
-    the same restricted to names after the first six.  Built on the driver from
-    the (small) registry when possible.
+    the same restricted to names after the first six.
     """
-    rows = registry_rows(registry)
-    if rows is not None:
-        out = []
-        for station, key, names in rows:
-            if not names:
-                continue
-            first: dict[str, int] = {}
-            for i, n in enumerate(names):
-                first.setdefault(n, i + 1)
-            uniq = list(first)
-            idx = [first[n] for n in uniq]
-            meas = [(n, i) for n, i in zip(uniq, idx) if i > KEY_NAME_COUNT]
-            out.append((station, key, names, uniq, idx, [n for n, _ in meas], [i for _, i in meas]))
-        return registry.sparkSession.createDataFrame(out, PREPARED_SCHEMA)
-    reg = registry_names(registry).where(F.size("names") > 0)
+    reg = registry_names(single_entries(registry)).where(F.size("names") > 0)
     reg = reg.withColumn("uniq_names", F.array_distinct("names"))
     reg = reg.withColumn(
         "uniq_idx", F.transform("uniq_names", lambda n: F.array_position(F.col("names"), n).cast("int"))

@@ -80,6 +80,7 @@ def read_csv_lenient(spark: SparkSession, folder: str, data_type: str = "MD") ->
     for c in cols:
         checks += [
             F.bool_and(~_present(c) | F.col(c).rlike(r"^[+-]?\d{1,9}$")).alias(f"{c}__int"),
+            F.bool_and(~_present(c) | F.col(c).rlike(r"^[+-]?\d{1,18}$")).alias(f"{c}__bigint"),
             F.bool_and(~_present(c) | parse_number(F.col(c)).isNotNull()).alias(f"{c}__num"),
             F.bool_and(~_present(c) | parse_timestamp(F.col(c)).isNotNull()).alias(f"{c}__ts"),
         ]
@@ -90,6 +91,8 @@ def read_csv_lenient(spark: SparkSession, folder: str, data_type: str = "MD") ->
         text = F.when(_present(c), F.col(c))
         if kinds[f"{c}__int"]:
             out.append(text.try_cast("int").alias(c))
+        elif kinds[f"{c}__bigint"]:
+            out.append(text.try_cast("bigint").alias(c))
         elif kinds[f"{c}__num"]:
             out.append(parse_number(text).alias(c))
         elif kinds[f"{c}__ts"]:

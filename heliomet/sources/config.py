@@ -64,6 +64,16 @@ def read_schema_registry(registry: DataFrame) -> DataFrame:
     ).select("station", "data_type", F.col("position").cast("int"), "name")
 
 
+def spelling_key(name: Column) -> Column:
+    """What two spellings of a column name have in common: no white space around it, lower case."""
+    return F.lower(F.regexp_replace(name, r"^\s+|\s+$", ""))
+
+
+def single_entries(registry: DataFrame) -> DataFrame:
+    """The registry with one row per station and header key; of repeated keys, the least list stays."""
+    return registry.groupBy("station", "header_key").agg(F.min("columns").alias("columns"))
+
+
 def alias_table(aliases: DataFrame) -> DataFrame:
     """Accepted spellings per canonical column: ``data_type, position, canonical, key``.
 
@@ -73,31 +83,5 @@ def alias_table(aliases: DataFrame) -> DataFrame:
     return aliases.select(
         "data_type", "position", "canonical", F.explode(spellings).alias("spelling")
     ).select(
-        "data_type", "position", "canonical", F.lower(F.trim(F.col("spelling"))).alias("key")
+        "data_type", "position", "canonical", spelling_key(F.col("spelling")).alias("key")
     ).distinct()
-
-
-# The registry and the alias dictionary are configuration: one row per station
-# and type, and a few dozen rows.  Lookups derived from them are built on the
-# driver and handed to Spark as small local tables, which join by broadcast
-# without any shuffle stage of their own.  Beyond this many entries the
-# registry is prepared with DataFrame operations instead.
-MAX_LOCAL_REGISTRY = 100_000
-
-
-def strip_preamble_list(names: list[str]) -> list[str]:
-    """Python twin of :func:`strip_preamble` for lists read to the driver."""
-    if names and names[0] == "TOA5" and "TIMESTAMP" in names:
-        return names[names.index("TIMESTAMP"):]
-    return list(names)
-
-
-def registry_rows(registry: DataFrame) -> list[tuple[str, str, list[str]]] | None:
-    """``(station, header_key, cleaned names)`` per registry entry, or None when the
-    registry is too large to prepare on the driver."""
-    if registry.limit(MAX_LOCAL_REGISTRY + 1).count() > MAX_LOCAL_REGISTRY:
-        return None
-    seen = {}
-    for r in registry.select("station", "header_key", "columns").collect():
-        seen.setdefault((r.station, r.header_key), strip_preamble_list(r.columns or []))
-    return [(st, key, names) for (st, key), names in sorted(seen.items(), key=lambda kv: (str(kv[0][0]), str(kv[0][1])))]

@@ -35,51 +35,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Read ``logger_lines`` spread over the cluster.
-
-    Line parsing is the costly per-row step, so the scan must give every core
-    work.  A large table arrives in many splits and is read as it is.  A table
-    stored in fewer splits than the session's parallelism is copied once, hash
-    partitioned by file and line-number chunk, into the shared work folder and
-    read from there.  The copy is a real stage boundary: a plain repartition
-    would let Spark push line filters (and with them the parsing) below the
-    shuffle, back into the few scan tasks.
-    """
-    from pyspark.sql import functions as F
-
-    from heliomet.operators.ordering import CHUNK_LINES
-    from heliomet.session import materialize
-
-    df = read_table(spark, folder, "logger_lines")
-    target = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    key = (spark.sparkContext.applicationId, _source_version(spark, table_path(folder, "logger_lines")), target)
-    staged = _SPREAD_COPIES.get(key)
-    if staged is None:
-        spread = df.repartition(target, F.col("file_path"), F.floor(F.col("line_no") / F.lit(CHUNK_LINES)))
-        staged = materialize(spread, "lines").inputFiles()[0].rsplit("/", 1)[0]
-        _SPREAD_COPIES[key] = staged
-    return spark.read.parquet(staged)
-
-
-# Spread copies made in this application, by source version; a changed source
-# (new size or modification time) gets a new copy.
-_SPREAD_COPIES: dict = {}
-
-
-def _source_version(spark: SparkSession, path: str) -> tuple:
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    total, latest = 0, 0
-    for status in fs.listStatus(jpath):
-        total += status.getLen()
-        latest = max(latest, status.getModificationTime())
-    return (jpath.toString(), total, latest)
-
-
 class Tables:
     """Lazy accessors for the tables of one folder."""
 
@@ -88,10 +43,6 @@ class Tables:
         self.folder = folder
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name == "logger_lines":
-            if "_lines" not in self.__dict__:
-                self.__dict__["_lines"] = read_lines(self.spark, self.folder)
-            return self.__dict__["_lines"]
         if name in TABLES:
             return read_table(self.spark, self.folder, name)
         raise AttributeError(name)

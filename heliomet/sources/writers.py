@@ -63,6 +63,17 @@ def has_data(spark: SparkSession, path: str) -> bool:
     return False
 
 
+def read_stored(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame:
+    """A stored Parquet table, or no rows of ``schema`` when nothing was stored."""
+    return spark.read.schema(schema).parquet(target) if has_data(spark, target) else spark.createDataFrame([], schema)
+
+
+def monthly_schema(rows: DataFrame) -> T.StructType:
+    """What :func:`write_monthly_partitions` stores of ``rows``, partition columns last."""
+    keys = ("acronym", "year_month")
+    return T.StructType([f for f in rows.schema.fields if f.name not in keys] + [T.StructField(k, T.StringType()) for k in keys])
+
+
 def write_monthly_partitions(rows: DataFrame, target: str, overwrite: bool = False) -> None:
     """Store canonical rows by ``acronym`` and ``year_month`` (``yyyy-MM``), exact repeats dropped.
 
@@ -143,6 +154,8 @@ def read_formatted_csv(spark: SparkSession, target: str, data_type: str, columns
             fields.append(T.StructField(c, T.IntegerType()))
         else:
             fields.append(T.StructField(c, measure_type))
+    if not has_data(spark, target):
+        return spark.createDataFrame([], T.StructType(fields))
     raw = (spark.read.option("header", "true").option("timestampNTZFormat", CSV_TIME_FORMAT)
            .option("basePath", target).schema(T.StructType(fields))
            .csv(f"{target}/station=*/data_type={data_type}/year_month=*"))
@@ -229,6 +242,7 @@ CATALOG_SCHEMA = T.StructType([
 
 
 def write_catalog(catalog: DataFrame, target: str) -> None:
+    """Write a catalog to a new folder."""
     catalog.select(*[f.name for f in CATALOG_SCHEMA.fields]).write.mode("errorifexists").json(target)
 
 
