@@ -12,6 +12,7 @@ from heliomet.llm.mixing import mix_sources
 from heliomet.llm.near_dedup import near_duplicates
 from heliomet.llm.pieces import encode_pieces
 from heliomet.llm.quality import judge_quality
+from heliomet.llm.repeats import remove_repeats
 from heliomet.llm.token_counts import count_tokens
 from heliomet.llm.token_files import read_documents, write_token_files
 from heliomet.llm.url_filter import judge_urls
@@ -49,6 +50,15 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
         "document.doc_id", "n_shingles", "component_id", "kept")
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """For each document, the bytes that go because an earlier one has them in a passage of 50 bytes."""
+    spans = F.col("spans")
+    removed = F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return remove_repeats(_table(spark, folder, "documents"), length=50).select(
+        F.col("id").alias("doc_id"), "n_bytes", removed.alias("n_removed"), F.size(spans).cast("long").alias("n_spans"),
+        F.sha2("kept_text", 256).alias("kept_sha256"), "spans")
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """For each document, the counts that the quality rules use and whether it stays."""
     judged = judge_quality(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
