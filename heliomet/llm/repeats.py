@@ -33,7 +33,7 @@ from heliomet.llm.suffixes import common_prefixes, join, suffix_order
 GRAM = 16
 BLOCK_BYTES = 8_000_000
 LEAST_SHARDS = 512
-SHARD_BYTES = 4_000_000
+SHARD_BYTES = 2_000_000
 NO_ID = np.iinfo(np.int64).max
 MOST_STRINGS = 64
 

@@ -40,32 +40,34 @@ def _induce(codes: np.ndarray, smaller: np.ndarray, leftmost: np.ndarray) -> np.
     order = np.zeros(len(codes), np.int32)
     bounds = np.searchsorted(codes[leftmost], np.arange(CODES + 1))
 
-    def place(found: np.ndarray, kind: bool, free: np.ndarray, way: int) -> None:
-        before = found[found > 0] - 1
-        before = before[(smaller[before] == kind) & (codes[before] > 0)]
-        if not len(before):
-            return
-        letters = codes[before]
-        by_letter = np.argsort(letters, kind="stable")
+    # The code before each place, if the suffix there is larger or smaller than its next; else 0.
+    previous, kind = np.append(np.uint16(0), codes[:-1]), np.append(False, smaller[:-1])
+    if_larger, if_smaller = previous * ~kind, previous * kind
+
+    def place(found: np.ndarray, before: np.ndarray, free: np.ndarray, way: int) -> None:
+        letters = before[found]
         counts = np.bincount(letters, minlength=CODES)
-        within = np.arange(len(before)) - np.repeat(np.cumsum(counts) - counts, counts)
-        order[free[letters[by_letter]] + way * within] = before[by_letter]
-        free += way * counts
+        by_letter = np.argsort(letters, kind="stable")[counts[0] :]
+        counts[0] = 0
+        if len(by_letter):
+            ranks = np.arange(0, way * len(by_letter), way)
+            order[np.repeat(free - way * (np.cumsum(counts) - counts), counts) + ranks] = found[by_letter] - 1
+            free += way * counts
 
     free = heads.copy()
     for code in range(CODES):
         done = heads[code]
         while done < free[code]:
             done, found = free[code], order[done : free[code]]
-            place(found, False, free, 1)
-        place(leftmost[bounds[code] : bounds[code + 1]], False, free, 1)
+            place(found, if_larger, free, 1)
+        place(leftmost[bounds[code] : bounds[code + 1]], if_larger, free, 1)
     free = ends - 1
     for code in range(CODES - 1, 0, -1):
         done = ends[code] - 1
         while done > free[code]:
             done, found = free[code], order[free[code] + 1 : done + 1][::-1]
-            place(found, True, free, -1)
-        place(order[heads[code] : heads[code] + larger[code]][::-1], True, free, -1)
+            place(found, if_smaller, free, -1)
+        place(order[heads[code] : heads[code] + larger[code]][::-1], if_smaller, free, -1)
     order[: sizes[0]] = np.flatnonzero(codes == 0)
     return order
 
@@ -74,17 +76,22 @@ def _names(codes: np.ndarray, places: np.ndarray, order: np.ndarray) -> np.ndarr
     """For the piece from each place to the next, how many pieces sort before it; equal ones share a number."""
     index = np.zeros(len(codes), np.int32)
     index[places] = np.arange(len(places))
-    sorted_ = index[order]
+    sorted_ = index[order].astype(np.int64)
     lengths = np.append(np.diff(places), 0)
     lengths[codes[places] == 0] = 0
-    first, second = sorted_[:-1], sorted_[1:]
-    same = (lengths[first] == lengths[second]) & (codes[places[first]] == codes[places[second]])
-    open_, depth = np.flatnonzero(same), 1
+    # Most pieces fit four codes, the next place's included, so one number settles them.
+    padded = np.append(codes, np.zeros(3, np.uint16)).astype(np.uint64)
+    fours = padded[:-3] << np.uint64(48) | padded[1:-2] << np.uint64(32) | padded[2:-1] << np.uint64(16) | padded[3:]
+    heads = (fours[places] >> (16 * np.maximum(3 - lengths, 0)).astype(np.uint64))[sorted_]
+    lengths = lengths[sorted_]
+    same = (heads[1:] == heads[:-1]) & (lengths[1:] == lengths[:-1])
+    open_, depth = np.flatnonzero(same & (lengths[1:] > 3)), 4
     while len(open_):
-        open_ = open_[lengths[first[open_]] >= depth]
-        equal = codes[places[first[open_]] + depth] == codes[places[second[open_]] + depth]
+        first, second = places[sorted_[open_]], places[sorted_[open_ + 1]]
+        equal = codes[first + depth] == codes[second + depth]
         same[open_[~equal]] = False
         open_, depth = open_[equal], depth + 1
+        open_ = open_[lengths[open_] >= depth]
     names = np.zeros(len(places), np.int64)
     names[sorted_[1:]] = _group_starts(~same)
     return names
@@ -106,14 +113,14 @@ def suffix_order(codes: np.ndarray) -> np.ndarray:
     ends = np.flatnonzero(codes[places] == 0)
     last = np.repeat(ends, np.diff(ends, prepend=-1))
     longest, span = int(np.diff(ends, prepend=-1).max()), 1
-    while span < longest:
-        tied = np.flatnonzero((np.bincount(names, minlength=len(names))[names] > 1) & (codes[places] > 0))
-        if not len(tied):
-            break
+    tied = np.flatnonzero((np.bincount(names, minlength=len(names))[names] > 1) & (codes[places] > 0))
+    while span < longest and len(tied):
         pairs = names[tied] << 32 | names[np.minimum(tied + span, last[tied])]
         by_pair = np.argsort(pairs)
         pairs, tied = pairs[by_pair], tied[by_pair]
-        names[tied[1:]] += _group_starts(np.diff(pairs) != 0) - _group_starts(np.diff(pairs >> 32) != 0)
+        new = np.diff(pairs) != 0
+        names[tied[1:]] += _group_starts(new) - _group_starts(np.diff(pairs >> 32) != 0)
+        tied = tied[~(np.append(True, new) & np.append(new, True))]
         span *= 2
     return _induce(codes, smaller, places[np.argsort(names, kind="stable")])
 
