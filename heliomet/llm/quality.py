@@ -3,11 +3,12 @@
 Every document gets counts of its words, symbols, repeated lines, repeated
 passages and echoed words.  Fixed limits catch the plainly broken texts.  Beyond
 them, each rule compares one share (such as symbols per character) with a cutoff
-that is chosen per stratum on labelled documents: from the most lenient cutoff
-on, stricter ones are accepted as long as an exact binomial test shows that the
-rule rejects no more than the allowed part of the good documents.  The error
-level is divided among all strata and rules.  Of the accepted cutoffs, the one
-that best tells bad from good documents is used, or none if none helps.
+that is chosen per stratum on labelled documents.  An exact binomial test gives
+how many of the highest good documents all rules of a stratum may cut off
+together without rejecting more than the allowed part of all good documents.  The
+rules share these cuts in a fixed order; the error level is divided among the
+strata.  Of the cutoffs that this allows, the one that best tells bad from good
+documents is used, or none if none helps.
 """
 
 from __future__ import annotations
@@ -130,40 +131,82 @@ def _at_most(k: np.ndarray, n: int, p: float) -> np.ndarray:
     return np.minimum(1, np.exp(np.logaddexp.accumulate(logs)))[k]
 
 
-def certified_cutoff(good: np.ndarray, bad: np.ndarray, limit: float, level: float) -> int | None:
-    """The cutoff that parts good and bad documents best, of those shown to reject at most ``limit`` of the good.
+def allowance(n: int, limit: float, level: float) -> int:
+    """The largest ``m`` such that cutting off the ``m`` highest of ``n`` good documents is shown to be safe.
+
+    However the cuts are spread over rules, the region beyond ``m`` of them holds
+    more than ``limit`` of all good documents with the probability that ``n``
+    trials have fewer than ``m`` successes: it has the same distribution as the
+    share beyond the ``m``-th highest of ``n`` values.
+    """
+    return int(np.count_nonzero(_at_most(np.arange(n), n, limit) <= level)) if n else 0
+
+
+def best_cutoff(good: np.ndarray, bad: np.ndarray, cuts: int) -> int | None:
+    """The cutoff that parts good and bad documents best, of those above the ``cuts``-th highest good document.
 
     ``good`` and ``bad`` count labelled documents by step; a cutoff rejects its
-    own step and those above.  Cutoffs are tested from the highest down, and the
-    first that fails at ``level`` ends the search, so no further correction for
-    the number of cutoffs is needed.
+    own step and those above.
     """
-    rejected, n = np.cumsum(good[::-1])[::-1], int(good.sum())
-    if not n:
+    if cuts < 1:
         return None
-    passed = _at_most(rejected[1:], n, limit) <= level
-    lowest = STEPS + 1 - (int(np.argmin(passed[::-1])) if not passed.all() else STEPS)
+    rejected, n = np.cumsum(good[::-1])[::-1], int(good.sum())
+    lowest = 1 + int(np.flatnonzero(rejected >= cuts)[-1])
     gain = np.cumsum(bad[::-1])[::-1] / max(bad.sum(), 1) - rejected / n
-    steps = range(STEPS, lowest - 1, -1)
-    best = max(steps, key=lambda t: gain[t], default=None)
+    best = max(range(STEPS, lowest - 1, -1), key=lambda t: gain[t], default=None)
     return best if best is not None and gain[best] > 0 else None
 
 
+def certified_cutoff(good: np.ndarray, bad: np.ndarray, limit: float, level: float) -> int | None:
+    """The best cutoff of a single rule that is shown to reject at most ``limit`` of the good documents."""
+    return best_cutoff(good, bad, allowance(int(good.sum()), limit, level))
+
+
+def choose_cutoffs(counts: dict, limit: float, level: float) -> dict:
+    """Cutoffs by ``(stratum, rule)`` from labelled documents by step: ``counts[stratum][rule]`` has bad and good ones.
+
+    The allowance of a stratum is dealt to the rules in their order, one cut each
+    in turn.  Strata without any allowance share one set of cutoffs, from their
+    own labels and, if these are too few, from those of the next larger strata.
+    Shared cutoffs reject no labelled good document.
+    """
+    size = {s: int(max(by_rule[r][1].sum() for r in by_rule)) for s, by_rule in counts.items()}
+    share = level / max(len(size), 1)
+    allowed = {s: allowance(n, limit, share) for s, n in size.items()}
+    found = {}
+
+    def fit(members: list, lenders: list, cuts: int, most: int) -> None:
+        for i, rule in enumerate(RULES):
+            bad, good = sum(counts[s][rule] for s in lenders)
+            cutoff = best_cutoff(good, bad, min(most, (cuts + len(RULES) - 1 - i) // len(RULES)))
+            found.update({(s, rule): cutoff for s in members if cutoff is not None})
+
+    for s, cuts in allowed.items():
+        if cuts:
+            fit([s], [s], cuts, cuts)
+    small = [s for s, cuts in allowed.items() if not cuts and size[s]]
+    if small:
+        lenders, others = list(small), sorted((s for s in size if allowed[s]), key=lambda s: (size[s], str(s)))
+        while not (cuts := allowance(sum(size[s] for s in lenders), limit, share)) and others:
+            lenders.append(others.pop(0))
+        fit(small, lenders, cuts, 1)
+    return found
+
+
 def fit_cutoffs(labelled: DataFrame, max_false_rejection: float = 0.02, level: float = 0.05) -> dict:
     """Cutoffs by ``(stratum, rule)`` from documents with counts, ``stratum`` and ``good``.
 
     With probability ``1 - level``, all rules together reject at most
-    ``max_false_rejection`` of the good documents of every stratum.  What comes to
-    the driver is one count per stratum, rule, step and label.
+    ``max_false_rejection`` of the good documents of every stratum; strata with
+    few labels count together.  What comes to the driver is one count per
+    stratum, rule, step and label.
     """
     steps = F.explode(F.array(*[F.struct(F.lit(r).alias("rule"), _step(r).alias("step")) for r in RULES])).alias("at")
     rows = labelled.select("stratum", "good", steps).groupBy("stratum", "good", "at.rule", "at.step").count().collect()
-    counts = defaultdict(lambda: np.zeros((2, STEPS + 1), np.int64))
+    counts = defaultdict(lambda: {r: np.zeros((2, STEPS + 1), np.int64) for r in RULES})
     for r in rows:
-        counts[r["stratum"], r["rule"]][int(r["good"]), r["step"]] += r["count"]
-    share = level / max(len(counts), 1)
-    found = {k: certified_cutoff(c[1], c[0], max_false_rejection / len(RULES), share) for k, c in counts.items()}
-    return {k: v for k, v in found.items() if v is not None}
+        counts[r["stratum"]][r["rule"]][int(r["good"]), r["step"]] += r["count"]
+    return choose_cutoffs(counts, max_false_rejection, level)
 
 
 def _breaks(cutoffs: dict) -> Column:
@@ -185,8 +228,8 @@ def judge_quality(documents: DataFrame, labels: DataFrame, id: str = "doc_id", t
     """``document``, its counts, ``base_failed`` and ``kept`` for every input row.
 
     ``labels`` has ``id`` and ``quality`` (1 good, 0 bad); rows with nulls are left
-    out.  A stratum with too few labels to certify a cutoff gets the fixed limits
-    alone.  ``document`` is a struct of the columns named by ``keep`` (``id`` by default).
+    out.  Strata with too few labels to certify a cutoff share theirs; one without
+    good labels gets the fixed limits alone.  ``document`` is a struct of the columns named by ``keep`` (``id`` by default).
     """
     keep = keep or [id]
     counts = materialize(text_counts(documents, text, list(dict.fromkeys([*keep, id, stratum]))), "text-counts")

@@ -45,6 +45,36 @@ def test_cutoffs_need_proof():
     assert quality.certified_cutoff(good + np.roll(good, 40), bad, 0.01, 0.01) is None  # good ones look the same
 
 
+def test_few_labels_suffice_for_all_rules_together():
+    def labelled(n, good_step=0):
+        by_rule = {rule: np.zeros((2, 101), int) for rule in quality.RULES}
+        for bad, good in by_rule.values():
+            good[good_step], bad[0] = n, 20
+        by_rule["symbols"][0][[0, 40]] = 0, 20
+        return by_rule
+
+    assert quality.choose_cutoffs({"a": labelled(300), "b": labelled(500)}, 0.02, 0.05) == {("a", "symbols"): 40, ("b", "symbols"): 40}
+    small = {"a": labelled(120), "b": labelled(130)}
+    assert quality.choose_cutoffs(small, 0.02, 0.05) == {("a", "symbols"): 40, ("b", "symbols"): 40}
+    assert quality.choose_cutoffs({"a": labelled(120, 40), "b": labelled(130)}, 0.02, 0.05) == {}  # good ones in "a" look the same
+    assert quality.choose_cutoffs({"a": labelled(50), "b": labelled(60)}, 0.02, 0.05) == {}
+    lent = quality.choose_cutoffs({"a": labelled(50), "b": labelled(500)}, 0.02, 0.05)
+    assert lent == {("a", "symbols"): 40, ("b", "symbols"): 40}
+
+
+def test_rules_together_keep_the_limit():
+    rng = np.random.default_rng(3)
+    wrong = 0
+    for _ in range(400):
+        # Every good document is high in one rule at most, so the rejections of the rules add up.
+        steps, rules = rng.integers(1, 101, 600), rng.integers(0, 4, 600)
+        counts = {r: np.stack([np.bincount([100] * 9 + list(range(1, 101)), minlength=101),
+                               np.bincount(np.where(rules == i, steps, 0), minlength=101)]) for i, r in enumerate(quality.RULES)}
+        found = quality.choose_cutoffs({"a": counts}, 0.02, 0.05)
+        wrong += sum((101 - t) / 400 for t in found.values()) > 0.02
+    assert wrong <= 400 * 0.05 + 14
+
+
 def test_labelled_rule_rejects_symbols(spark, empty):
     rows = [(i, ("word " if i % 10 else "wo$$rd ") * 5 + " ".join(f"w{i}x{j}" for j in range(30)), "en") for i in range(4000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
