@@ -5,8 +5,11 @@ number of bins with their smallest value; an empty bin copies the first filled
 one in an order of its own.  Bins are grouped in bands, documents with an equal
 band share a bucket, and every bucket proposes links from its first document to
 the others: as many pairs as members, not as many as pairs of members.  Proposed
-links count only if the full sets confirm them.  Documents with equal sets are
-one class throughout, so exact copies add no pairs.
+links count only if the full sets confirm them.  Where a bucket still has members
+of several groups after that, all its pairs across groups are compared by short
+sketches, which rule out most of them for certain, and the full sets decide on the
+others.  Documents with equal sets are one class throughout, so exact copies add
+no pairs.
 """
 
 from __future__ import annotations
@@ -36,6 +39,8 @@ def _donors() -> np.ndarray:
 
 _DONORS = _donors()
 _ROW_FACTORS = np.random.default_rng(8).integers(1, 2**63, _BINS, dtype=np.uint64) | np.uint64(1)
+# Bits of the parity sketch of a text, and the members of a bucket that one block holds.
+_PARITY_BITS, _BLOCK = 1024, 1000
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
@@ -51,6 +56,15 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return spans.mix((spans.mix(values) * _ROW_FACTORS).reshape(BANDS, ROWS).sum(axis=1))
 
 
+def parities(shingles: np.ndarray) -> bytes:
+    """For each bit, whether an odd number of shingles falls on it.
+
+    Two sets differ in at least as many shingles as their sketches differ in bits.
+    """
+    places = (spans.mix(shingles) % np.uint64(_PARITY_BITS)).astype(np.int64)
+    return np.packbits(np.bincount(places, minlength=_PARITY_BITS) & 1).tobytes()
+
+
 def shingle_sets(column, size: int):
     """The sorted set of shingle hashes of every text of an Arrow column."""
     for _, _, data, texts in spans.slices(column):
@@ -71,14 +85,16 @@ def shingle_sets(column, size: int):
 def _sketches(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in spans.portions(batches):
-            sizes, digests, bands = [], [], []
+            sizes, digests, bands, bits = [], [], [], []
             for grams in shingle_sets(batch["text"], size):
                 sizes.append(len(grams))
                 digests.append(hashlib.blake2b(grams.tobytes(), digest_size=16).digest() if len(grams) else None)
                 bands.append(signature(grams).view(np.int64) if len(grams) else np.zeros(0, np.int64))
+                bits.append(parities(grams))
             yield pa.record_batch(
                 [batch["row"], batch["id"], pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
-                 pa.array(bands, pa.list_(pa.int64()))], ["row", "id", "n_shingles", "digest", "bands"])
+                 pa.array(bands, pa.list_(pa.int64())), pa.array(bits, pa.binary())],
+                ["row", "id", "n_shingles", "digest", "bands", "parities"])
     return run
 
 
@@ -99,6 +115,40 @@ def _candidates(classes: DataFrame) -> DataFrame:
     return pairs.select("a", F.col("row").alias("b")).distinct()
 
 
+def _across(percent: int):
+    """Pairs of a cell's members that are of different groups and may be ``percent`` per cent alike."""
+    def run(cell: pa.Table) -> pa.Table:
+        rows, roots, sizes, blocks = (cell[c].to_numpy() for c in ("row", "root", "n_shingles", "block"))
+        bits = np.frombuffer(b"".join(cell["parities"].to_pylist()), np.uint64).reshape(len(rows), -1)
+        one_block, found = cell["low"][0] == cell["high"][0], [np.zeros((2, 0), np.int64)]
+        for i in range(len(rows) - 1):
+            rest = i + 1 + np.flatnonzero((roots[i + 1 :] != roots[i]) & (one_block | (blocks[i + 1 :] != blocks[i])))
+            differing = np.bitwise_count(bits[rest] ^ bits[i]).sum(axis=1, dtype=np.int64)
+            differing = np.maximum(differing, np.abs(sizes[rest] - sizes[i]))
+            near = rows[rest[(100 + percent) * differing <= (100 - percent) * (sizes[rest] + sizes[i])]]
+            found.append(np.stack([np.minimum(near, rows[i]), np.maximum(near, rows[i])]))
+        return pa.table(dict(zip("ab", np.concatenate(found, axis=1))))
+    return run
+
+
+def _left_over(classes: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
+    """``a, b``: pairs that share a bucket but no group and that their sketches don't rule out.
+
+    Buckets are dealt into blocks, and each two blocks are compared in a cell of
+    their own, so no task needs a whole bucket.
+    """
+    grouped = classes.join(roots.withColumnRenamed("node", "row"), "row", "left").select(
+        "row", F.coalesce("root", "row").alias("root"), F.explode("bands").alias("bucket"))
+    mixed = grouped.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.min("root").alias("x"), F.max("root").alias("y"))
+    mixed = mixed.where(F.col("x") != F.col("y")).select("bucket", F.ceil(F.col("n") / _BLOCK).alias("blocks"))
+    members = grouped.join(mixed, "bucket").withColumn("block", F.pmod(F.xxhash64("row"), "blocks"))
+    members = members.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    cells = members.join(classes.select("row", "n_shingles", "parities"), "row").select(
+        "row", "root", "n_shingles", "parities", "block", "bucket",
+        F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    return cells.groupBy("bucket", "low", "high").applyInArrow(_across(percent), "a long, b long").distinct()
+
+
 def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs whose full shingle sets are at least ``percent`` per cent alike."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("row")).distinct()
@@ -127,13 +177,15 @@ def near_duplicates(documents: DataFrame, id: str = "doc_id", text: str = "text"
     staged = with_rows(documents, "documents", *dict.fromkeys([id, text, *(keep or [])]))
     texts = staged.select("row", F.col("document")[id].cast("long").alias("id"), F.col("document")[text].alias("text"))
     sketches = materialize(texts.mapInArrow(
-        _sketches(shingle_words), "row long, id long, n_shingles long, digest binary, bands array<long>"), "sketches")
+        _sketches(shingle_words), "row long, id long, n_shingles long, digest binary, bands array<long>, parities binary"), "sketches")
     last = F.coalesce("id", F.lit(2**63 - 1))
     filled = sketches.where(F.col("n_shingles") > 0)
     classes = materialize(filled.groupBy("digest").agg(
-        F.min_by("row", last).alias("row"), F.min("id").alias("id"), F.first("bands").alias("bands")), "classes")
+        F.min_by("row", last).alias("row"), F.min("id").alias("id"), *[F.first(c).alias(c) for c in ("bands", "n_shingles", "parities")]), "classes")
     links = _confirmed(materialize(_candidates(classes), "pairs"), texts, shingle_words, percent)
-    roots = connected_components(links)
+    roots = materialize(connected_components(links), "roots")
+    links = _confirmed(materialize(_left_over(classes, roots, percent), "pairs"), texts, shingle_words, percent)
+    roots = connected_components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(links))
     root = classes.select("digest", "row").join(roots.withColumnRenamed("node", "row"), "row", "left").select(
         "digest", F.coalesce("root", "row").alias("root"))
     grouped = sketches.select("row", "id", "n_shingles", "digest").join(root, "digest", "left").select(

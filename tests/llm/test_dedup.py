@@ -3,9 +3,15 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 from collections import defaultdict
 
+import numpy as np
+import pyarrow as pa
+import pytest
+
+from heliomet.llm import near_dedup
 from heliomet.llm.components import connected_components
 from heliomet.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from heliomet.llm.near_dedup import drop_near_duplicates, near_duplicates
@@ -46,6 +52,31 @@ def test_near_groups(documents):
     assert sum(r.kept for r in found) == len(set(group)) < len(rows) - 4
 
 
+@pytest.mark.parametrize("block", [1000, 40])
+def test_every_link_within_a_bucket_counts(spark, monkeypatch, block):
+    monkeypatch.setattr(near_dedup, "_BLOCK", block)
+    # Made-up texts, each a slightly changed copy of an earlier one: most pairs are around the threshold.
+    rng = random.Random(11)
+    texts = [[f"w{rng.randrange(10**6)}" for _ in range(100)]]
+    while len(texts) < 400:
+        copy = list(rng.choice(texts))
+        for _ in range(rng.choice([1, 2, 2, 3])):
+            copy[rng.randrange(100)] = f"w{rng.randrange(10**6)}"
+        texts.append(copy)
+    rng.shuffle(texts)
+    rows = [(i, " ".join(words)) for i, words in enumerate(texts)]
+    sets = list(near_dedup.shingle_sets(pa.array([text for _, text in rows]), 5))
+    keys = np.stack([near_dedup.signature(grams) for grams in sets])
+    group = np.arange(len(rows))
+    for a in range(len(rows)):
+        for b in np.flatnonzero((keys[a + 1 :] == keys[a]).any(axis=1)) + a + 1:
+            shared = len(np.intersect1d(sets[a], sets[b]))
+            if 100 * shared >= 80 * (len(sets[a]) + len(sets[b]) - shared):
+                group[group == max(group[a], group[b])] = min(group[a], group[b])
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.document.doc_id: r.component_id for r in found} == dict(enumerate(group.tolist()))
+
+
 def test_filters_keep_columns(documents, empty):
     for drop in (drop_exact_duplicates, drop_near_duplicates):
         kept = drop(documents)
