@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heliomet.llm.exact_dedup import exact_duplicates
+from heliomet.llm.fill_in_middle import fill_in_middle, restored
+from heliomet.llm.language import identify_languages
 from heliomet.llm.mixing import mix_sources
 from heliomet.llm.near_dedup import near_duplicates
 from heliomet.llm.pieces import encode_pieces
@@ -103,3 +105,18 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     return read_archives(archives, payload=False).select(
         F.col("record_id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         F.col("refers_to").cast("long").alias("refers_to"))
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """For each document, its language by a model that a fixed quarter of the documents has no part in."""
+    documents = _table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    found = identify_languages(documents.withColumn("held_out", held_out), documents.where(~held_out), keep=["doc_id", "held_out"])
+    return found.select("document.doc_id", "document.held_out", F.col("language").alias("lang_pred"), "score", "stretches")
+
+
+def middles_moved(spark: SparkSession, folder: str) -> DataFrame:
+    """For each document, how it was rearranged for fill-in-the-middle training, and digests of the outcome and of what restores from it."""
+    moved = fill_in_middle(_table(spark, folder, "documents"), seed=1, rate=90, suffix_first=20)
+    return moved.select("document.doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                        F.sha2(restored(F.col("form"), F.col("output")), 256).alias("restored_sha256"))
