@@ -3,12 +3,12 @@
 Rules name a host and the beginning of a path.  Where no rule fits, the host is
 judged by the graph of hosts: trust starts at hosts with allowed pages and follows
 links; distrust starts at hosts with blocked pages and goes against links, to
-those who link there.  Both spread as personalised PageRank.  A host is also tied
-to the domains above it in both directions.
+those who link there.  Both spread as personalised PageRank until the scores settle.
 """
 
 from __future__ import annotations
 
+import functools
 import string
 
 from pyspark.sql import Column, DataFrame
@@ -53,39 +53,44 @@ def _fitting(rules: Column, path: Column) -> Column:
     return F.array_max(F.filter(rules, lambda r: F.startswith(path, r["path"])))
 
 
-def _edges(links: DataFrame, hosts: DataFrame) -> DataFrame:
+def _edges(links: DataFrame) -> DataFrame:
     """``source, target, trust, distrust``: the part of each score that goes from source to target."""
-    above = hosts.where("host != ''").select(F.explode(_domains(F.col("host"))).alias("a")).distinct()
-    above = above.where("instr(a, '.') > 0").select("a", F.expr("substring(a, instr(a, '.') + 1)").alias("b"), F.lit(1).alias("n"))
-    ties = links.union(above).union(above.select("b", "a", "n")).groupBy("a", "b").agg(F.sum("n").alias("n"))
-    out, into = ties.groupBy("a").agg(F.sum("n").alias("out")), ties.groupBy("b").agg(F.sum("n").alias("into"))
-    ties = materialize(ties.join(out, "a").join(into, "b"), "host-ties")
-    return ties.select(F.col("a").alias("source"), F.col("b").alias("target"), (F.col("n") / F.col("out")).alias("trust"), F.lit(0.0).alias("distrust")).union(
-        ties.select("b", "a", F.lit(0.0), F.col("n") / F.col("into")))
-
-
-def spread(seeds: DataFrame, edges: DataFrame, rounds: int, damping: float) -> DataFrame:
-    """``host, trust, distrust`` after ``rounds`` of propagation from the seeds' own values."""
-    scores = seeds
-    for done in range(1, rounds + 1):
-        sent = edges.join(scores.select(F.col("host").alias("source"), F.col("trust").alias("t"), F.col("distrust").alias("d")), "source")
-        sent = sent.select(F.col("target").alias("host"), (damping * F.col("t") * F.col("trust")).alias("trust"),
-                           (damping * F.col("d") * F.col("distrust")).alias("distrust"))
-        start = seeds.select("host", ((1 - damping) * F.col("trust")).alias("trust"), ((1 - damping) * F.col("distrust")).alias("distrust"))
-        scores = sent.union(start).groupBy("host").agg(F.sum("trust").alias("trust"), F.sum("distrust").alias("distrust"))
-        if done % 4 == 0 or done == rounds:
-            scores = materialize(scores, "host-scores")
-    return scores
+    out, into = links.groupBy("a").agg(F.sum("n").alias("out")), links.groupBy("b").agg(F.sum("n").alias("into"))
+    links = links.join(out, "a").join(into, "b")
+    return links.select(F.col("a").alias("source"), F.col("b").alias("target"), (F.col("n") / F.col("out")).alias("trust"), F.lit(0.0).alias("distrust")).union(
+        links.select("b", "a", F.lit(0.0), F.col("n") / F.col("into")))
+
+
+def spread(seeds: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
+    """``host, trust, distrust``: personalised PageRank from the seeds' own values along the edges.
+
+    Each round passes on what hosts got in the round before.  It ends when nothing
+    is left, or when no host is reached for the first time and what is on its way is less than
+    ``tolerance`` of what the seeds had.
+    """
+    own = 1 - damping
+    got = [materialize(seeds.select("host", (own * F.col("trust")).alias("trust"), (own * F.col("distrust")).alias("distrust")), "host-scores")]
+    amount = F.coalesce(F.sum(F.col("trust") + F.col("distrust")), F.lit(0.0))
+    first = left = got[0].agg(amount).first()[0]
+    while left > 0:
+        last = got[-1].select(F.col("host").alias("source"), F.col("trust").alias("t"), F.col("distrust").alias("d"))
+        sent = edges.join(last, "source").groupBy(F.col("target").alias("host")).agg(
+            F.sum(damping * F.col("t") * F.col("trust")).alias("trust"), F.sum(damping * F.col("d") * F.col("distrust")).alias("distrust"))
+        got.append(materialize(sent.where("trust + distrust > 0"), "host-scores"))
+        left = got[-1].agg(amount).first()[0]
+        if left < tolerance * first and got[-1].join(functools.reduce(DataFrame.union, got[:-1]), "host", "left_anti").isEmpty():
+            break
+    return functools.reduce(DataFrame.union, got).groupBy("host").agg(F.sum("trust").alias("trust"), F.sum("distrust").alias("distrust"))
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, id: str = "page_id", url: str = "url", html: str = "html",
-               rounds: int = 8, damping: float = 0.85, margin: float = 2.0) -> DataFrame:
+               damping: float = 0.85, margin: float = 2.0) -> DataFrame:
     """``page_id, host, path, rule, verdict`` for every row of ``pages``.
 
     A rule fits its host and all subdomains if the URL's path starts with the
     rule's; the longest wins.  Without a rule, a page is blocked if its host has
-    more than ``margin`` times as much distrust as trust, so hosts without any tie
-    to a rule are allowed.  Null URLs have an empty host and path and are allowed.
+    more than ``margin`` times as much distrust as trust, so hosts without any link
+    to judged ones are allowed.  Null URLs have an empty host and path and are allowed.
     """
     url, html = F.col(f"`{url}`"), F.col(f"`{html}`")
     judged = pages.select(F.col(f"`{id}`").alias("page_id"), host_of(url).alias("host"), path_of(url).alias("path"))
@@ -97,7 +102,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, id: str = "page_id", url: str
     targets = F.array_distinct(F.regexp_extract_all(html, F.lit(_LINK), 1))
     links = pages.where(html.isNotNull()).select(host_of(url).alias("a"), F.explode(targets).alias("b"))
     links = links.select("a", _lower(F.col("b")).alias("b")).where("a != '' and a != b").groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"))
-    scores = spread(seeds, _edges(links, hosts), rounds, damping)
+    scores = spread(seeds, materialize(_edges(materialize(links, "host-links")), "host-edges"), damping)
     bad = scores.where(F.col("distrust") > margin * F.col("trust")).select("host", F.lit("block").alias("neighbours"))
     return ruled.join(bad, "host", "left").select(
         "page_id", "host", "path", F.col("r.rule").alias("rule"), F.coalesce("r.verdict", "neighbours", F.lit("allow")).alias("verdict"))

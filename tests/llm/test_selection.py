@@ -11,7 +11,7 @@ import pytest
 
 from heliomet.llm import quality
 from heliomet.llm.mixing import mix_sources, mixed
-from heliomet.llm.url_filter import judge_urls
+from heliomet.llm.url_filter import _edges, judge_urls, spread
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -114,3 +114,30 @@ def test_url_rules_and_neighbours(spark):
                    3: ("good.org", "/a", "org/", "allow"), 4: ("fine.test", "", None, "allow"), 5: ("", "", None, "allow"),
                    6: ("", "", None, "allow"), 7: ("sub.good.org", "/private/x", "good.org/private/", "block")}
     assert judge_urls(pages, rules).count() == 8 and judge_urls(pages.limit(0), rules).count() == 0
+
+
+def test_scores_settle_like_a_dense_computation(spark):
+    rng = np.random.default_rng(6)
+    n = 14
+    counts = np.triu(rng.integers(0, 3, (n, n)) * (rng.random((n, n)) < 0.3), 1)
+    counts[range(n - 1), range(1, n)] = 1
+    counts[9, 2] = counts[13, 0] = 2  # cycles
+    links = spark.createDataFrame([(f"h{a:02}", f"h{b:02}", int(counts[a, b])) for a, b in np.argwhere(counts)], "a string, b string, n long")
+    start = np.zeros((2, n))
+    start[0, 0], start[1, 13] = 1.0, 0.5
+    seeds = spark.createDataFrame([(f"h{i:02}", *map(float, start[:, i])) for i in (0, 13)], "host string, trust double, distrust double")
+    got = {r.host: (r.trust, r.distrust) for r in spread(seeds, _edges(links), damping=0.5, tolerance=1e-4).collect()}
+    along, against = (m / np.maximum(m.sum(axis=1, keepdims=True), 1) for m in (counts, counts.T))
+    for k, moves in enumerate((along, against)):
+        want = 0.5 * start[k] @ np.linalg.inv(np.eye(n) - 0.5 * moves)
+        assert [got[f"h{i:02}"][k] for i in range(n)] == pytest.approx(list(want), abs=1e-4)
+
+
+def test_only_links_carry_distrust(spark):
+    # Made-up pages: six hosts are blocked by rule; a chain of hosts leads to one of them, and two have nothing to do with them.
+    page = "<a href='http://{}/'>x</a>"
+    rows = [(i, f"http://bad{i}.com/ads", None) for i in range(6)] + [(10, "http://innocent.com/", ""), (11, "http://fine.net/", page.format("innocent.com"))]
+    rows += [(20 + i, f"http://far{i}.com/", page.format(f"far{i - 1}.com" if i else "bad0.com")) for i in range(14)]
+    rules = spark.createDataFrame([("com", "/ads", "block")], "host string, path string, verdict string")
+    got = {r.page_id: r.verdict for r in judge_urls(spark.createDataFrame(rows, "page_id long, url string, html string"), rules).collect()}
+    assert {i for i, verdict in got.items() if verdict == "allow"} == {10, 11}

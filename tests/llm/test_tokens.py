@@ -8,12 +8,13 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from heliomet.llm.files import written
 from heliomet.llm.pieces import codec, encode_pieces
-from heliomet.llm.token_counts import count_tokens, counter
+from heliomet.llm.token_counts import bytes_within, count_tokens, counter, store_prefix_counts, tokens_upto
 from heliomet.llm.token_files import TokenFile, read_documents, write_token_files
 from heliomet.llm.warc import _record, read_archives, write_archives
 
@@ -53,6 +54,33 @@ def test_token_counts(documents, texts, empty):
     assert count_tokens(empty, WORDS).count() == 0
 
 
+def test_token_counts_of_hard_texts():
+    # Made-up texts: many special strings side by side, letters with separate marks, and a long text without spaces.
+    library, han = Tokenizer.from_file(WORDS), "".join(chr(0x4E00 + i * 37 % 5000) for i in range(6000))
+    count = lambda text: len(library.encode(text, add_special_tokens=False).ids)
+    hard = ["<|endoftext|>" * 1500, han[:3000] + "e\u0301" + han[3000:], "e\u0301o\u0308\u0304" * 1500, ("<|endoftext|>" + han[:9]) * 300]
+    found = counter(WORDS).counts(pa.array(hard), 1000)
+    assert found[1].tolist() == [count(text) for text in hard]
+    for text, fits in zip(hard, found[2]):
+        assert count(text.encode()[:fits].decode(errors="ignore")) <= 1000
+    for text in ("ae\u0301<|endoftext|><|endo", "  \u00a0\u3000İe\u0323\u0301 x", "é<|startoftext|>ie\u0301n'll", "\u0301a\uac00\u11a8b"):
+        ends = np.cumsum([len(c.encode()) for c in text]) - 1
+        assert [counter(WORDS).prefix_counts(text)[e] for e in ends] == [count(text[: i + 1]) for i in range(len(text))]
+
+
+def test_stored_counts_answer_any_budget(documents, empty):
+    library = Tokenizer.from_file(WORDS)
+    count = lambda data: len(library.encode(data.decode(), add_special_tokens=False).ids)
+    stored = store_prefix_counts(documents, WORDS).select("*", bytes_within(40).alias("fits"), tokens_upto(bytes_within(40)).alias("tokens"))
+    for r in stored.collect():
+        data = (r.document.text or "").encode()
+        assert sum(r.chunk_bytes) == len(data) and sum(r.chunk_tokens) == count(data)
+        assert count(data[: r.fits]) == r.tokens <= 40
+        more = next((b for b in np.cumsum([0, *r.chunk_bytes]) if b > r.fits), None)
+        assert more is None or count(data[:more]) > 40
+    assert store_prefix_counts(empty, WORDS).count() == 0
+
+
 def test_token_files(documents, empty, tmp_path):
     library = Tokenizer.from_file(BYTES)
     parts = write_token_files(documents, f"file:{tmp_path}/tokens", BYTES, end_id=2, length=16)
