@@ -30,12 +30,14 @@ VERSION = "_version"
 class Change(NamedTuple):
     """New contents of the partitions that ``rows`` has, by the columns ``by`` (never null).
 
-    Partitions that only ``gone`` has are removed, and the others stay.
+    Partitions that only ``gone`` has are removed, and the others stay.  With ``add``,
+    the rows join what their partitions have.
     """
 
     rows: DataFrame
     by: list[str]
     gone: DataFrame | None = None
+    add: bool = False
 
 
 class Store:
@@ -56,6 +58,11 @@ class Store:
             return {"number": 0, "notes": {}, "tables": {}}
         return json.loads(self.spark.read.text(f"{self.root}/_commits/{last}", wholetext=True).first()[0])
 
+    def _nothing(self, schema: T.StructType | str) -> DataFrame:
+        """No rows, in a form that lets Spark drop the joins they take part in."""
+        fields = self.spark.createDataFrame([], schema).schema
+        return self.spark.range(1).where("false").select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in fields])
+
     def _data(self, name: str, schema: T.StructType, by: list[str], version: str = "") -> DataFrame:
         fields = [f for f in schema.fields if f.name not in by]
         fields += [T.StructField(VERSION, T.StringType()), *(schema[c] for c in by)]
@@ -66,15 +73,22 @@ class Store:
         """The table as of the last commit; without one, no rows of ``schema``."""
         table = self.head()["tables"].get(name)
         if table is None:
-            return self.spark.createDataFrame([], schema)
+            return self._nothing(schema)
         stored = T.StructType.fromJson(table["schema"])
         current = self.spark.read.parquet(table["partitions"])
         if current.isEmpty():
-            return self.spark.createDataFrame([], stored)
+            return self._nothing(stored)
         # The comparison lets Spark prune the partitions of other versions before it reads them.
         current = current.where(F.col(VERSION) > "")
         return self._data(name, stored, table["by"]).join(current, [VERSION, *table["by"]]).select(*stored.names)
 
+    def partitions(self, name: str, schema: T.StructType | str) -> DataFrame:
+        """The partitions that the table has, without reading its rows; ``schema`` is that of an empty table."""
+        table = self.head()["tables"].get(name)
+        if table is None:
+            return self._nothing(schema)
+        return self.spark.read.parquet(table["partitions"]).select(*table["by"]).distinct()
+
     def commit(self, changes: dict[str, Change], notes: dict | None = None) -> int:
         """Write the changes and publish them together; returns the number of the commit.
 
@@ -101,12 +115,12 @@ class Store:
         current = keys.withColumn(VERSION, F.lit(version)) if keys is not None else None
         if before:
             kept = self.spark.read.parquet(before["partitions"])
-            for replaced in (keys, change.gone):
+            for replaced in (None if change.add else keys, change.gone):
                 if replaced is not None:
                     kept = kept.join(replaced.select(*by).distinct(), by, "left_anti")
             current = kept if current is None else kept.unionByName(current)
         if current is None:
-            current = self.spark.createDataFrame([], T.StructType([*(schema[c] for c in by), T.StructField(VERSION, T.StringType())]))
+            current = self._nothing(T.StructType([*(schema[c] for c in by), T.StructField(VERSION, T.StringType())]))
         partitions = f"{self.root}/{name}/partitions/{version}"
         current.coalesce(1).write.parquet(partitions)
         return {"partitions": partitions, "by": by, "schema": schema.jsonValue()}

@@ -4,10 +4,11 @@ The landing folder receives Parquet files of logger lines (the ``logger_lines``
 layout) as deliveries arrive.  Two streams read it:
 
 * :func:`start_ingest` conforms deliveries of enabled, listed stations and
-  upserts one reading per (station, type, time) into a table partitioned by
-  station and type.  The earliest arrival wins (received_at, then file path,
+  upserts one reading per (station, type, time) into a store partitioned by
+  station, type and day.  The earliest arrival wins (received_at, then file path,
   then line), so overlapping tails, replays and restarts change nothing.
-  Each micro-batch rewrites only the partitions it touches.
+  Each micro-batch rewrites only the days it touches and publishes them in one
+  commit, so a stop at any point loses nothing.
 * :func:`start_freshness` keeps one state row per station with its newest
   reading time; status is judged against ``as_of`` when the board is read, so
   a silent station turns red without new input.
@@ -30,6 +31,7 @@ from heliomet.functions.timeutil import age_hours, freshness_status
 from heliomet.operators.lines import parse_lines
 from heliomet.operators.naming import measure_values, prepared_registry
 from heliomet.sources.config import HEADER_SUFFIX, read_station_manifest
+from heliomet.sources.store import Change, Store
 from heliomet.sources.writers import has_data
 
 LINES_SCHEMA = T.StructType([
@@ -79,21 +81,20 @@ def first_arrivals(rows: DataFrame) -> DataFrame:
     return best.select(*KEY, *[F.col(f"r.{c}").alias(c) for c in rest])
 
 
-def upsert_first_arrival(batch: DataFrame, target: str, staging_root: str, batch_id: int) -> None:
-    """Merge a batch into the target table; only touched (station, type) partitions are rewritten."""
-    spark = batch.sparkSession
-    incoming = first_arrivals(batch)
-    if has_data(spark, target):
-        touched = incoming.select("station", "data_type").distinct()
-        current = spark.read.parquet(target).join(touched, ["station", "data_type"], "left_semi")
-        merged = first_arrivals(current.unionByName(incoming))
-    else:
-        merged = incoming
-    # Spark cannot overwrite partitions it is reading, so the merge is staged first.
-    staged = f"{staging_root}/batch-{batch_id}"
-    merged.write.mode("overwrite").parquet(staged)
-    (spark.read.parquet(staged).repartition("station", "data_type").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("station", "data_type").parquet(target))
+READINGS = "readings"
+DAY = ["station", "data_type", "day"]
+
+
+def upsert_first_arrival(batch: DataFrame, store: Store, staged: str) -> None:
+    """Merge a batch into the stored readings; only the days it touches are read and written.
+
+    The batch is written to ``staged`` first, since it is needed twice.
+    """
+    first_arrivals(batch).withColumn("day", F.to_date("timestamp")).write.mode("overwrite").parquet(staged)
+    incoming = batch.sparkSession.read.parquet(staged)
+    current = store.read(READINGS, incoming.schema).join(incoming.select(*DAY).distinct(), DAY, "left_semi")
+    merged = first_arrivals(current.unionByName(incoming))
+    store.commit({READINGS: Change(merged.select(*incoming.columns), DAY)})
 
 
 def start_ingest(spark: SparkSession, landing: str, manifest: DataFrame, registry: DataFrame, target: str,
@@ -104,7 +105,7 @@ def start_ingest(spark: SparkSession, landing: str, manifest: DataFrame, registr
 
     def each(batch: DataFrame, batch_id: int) -> None:
         if not batch.isEmpty():
-            upsert_first_arrival(batch, target, staging_root, batch_id)
+            upsert_first_arrival(batch, Store(spark, target), f"{staging_root}/batch-{batch_id}")
 
     return (stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
@@ -143,4 +144,5 @@ def freshness_board(spark: SparkSession, manifest: DataFrame, state_table: str,
 
 def ingested(spark: SparkSession, target: str) -> DataFrame:
     """The stored readings, in the hourly-refresh layout."""
-    return spark.read.parquet(target).select("station", "data_type", "file_path", "line_no", "timestamp", "values")
+    schema = "station string, data_type string, file_path string, line_no long, timestamp timestamp_ntz, values map<string,double>"
+    return Store(spark, target).read(READINGS, schema).select("station", "data_type", "file_path", "line_no", "timestamp", "values")

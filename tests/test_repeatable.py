@@ -2,29 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
-
 from heliomet.operators.conform import canonical_positions
 from heliomet.operators.naming import prepared_registry
 from heliomet.plans import consolidate, repair
+from heliomet.sources.store import Store
 from heliomet.sources.tables import read_table
-from tests.conftest import folder
+from tests.conftest import bag, folder
 
 
 def test_second_archive_run_adds_nothing(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+
     def stored():
-        read = lambda path: spark.read.parquet(f"{tmp_path}/{path}")
-        return {path: read(path).count() for path in ("months/MD", "months/WD", "quarantine/pending", "ledger")}
+        return {name: bag(store.read(name).collect()) for name in ("months", "pending", "ledger")}
 
     repair.archive_translation(spark, folder("sf0.01"), str(tmp_path)).count()
     before = stored()
-    assert all(before.values())
+    assert all(before.values()) and {r.data_type for r in store.partitions("months", "").collect()} == {"MD", "WD"}
     repair.archive_translation(spark, folder("sf0.01"), str(tmp_path)).count()
     assert stored() == before
-    winds = spark.read.parquet(f"{tmp_path}/months/WD")
-    measures = [c for c, kind in winds.dtypes if kind == "double"]
-    assert winds.where(F.array_contains(F.array(*measures), 3333.0) | F.array_contains(F.array(*measures), -5555.0)).isEmpty()
-    assert "cells" in spark.read.parquet(f"{tmp_path}/quarantine/pending").columns
+    assert store.read("months").where("array_contains(numbers, 3333) or array_contains(numbers, -5555)").isEmpty()
+    assert "cells" in store.read("pending").columns
 
 
 def test_nothing_stored_reads_as_no_rows(spark):

@@ -5,8 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from heliomet.sources.store import Store
 from heliomet.streaming import live
 from tests.conftest import bag
 
@@ -66,3 +69,29 @@ def test_ingest_and_freshness_match_batch(spark):
     assert board["aaa"].latest_ts == t0 + dt.timedelta(minutes=80)
     assert board["bbb"].latest_ts == t0 + dt.timedelta(minutes=20)
     assert all(r.status == "yellow" for r in board.values())
+
+
+def test_a_stop_before_the_commit_loses_nothing(spark, tmp_path, monkeypatch):
+    t0, (manifest, registry) = dt.datetime(2024, 3, 30, 22, 0), _tables(spark)
+    landing, target, checkpoint = (f"{tmp_path}/{name}" for name in ("landing", "target", "checkpoint"))
+    first = _delivery("aaa", "a1", t0, 18, dt.datetime(2024, 3, 31, 1, 0), 1.0)
+    second = _delivery("aaa", "a2", t0 + dt.timedelta(hours=2), 12, dt.datetime(2024, 3, 31, 2, 0), 100.0)
+
+    def ingest():
+        live.start_ingest(spark, landing, manifest, registry, target, checkpoint).awaitTermination()
+        return bag(live.ingested(spark, target).collect())
+
+    spark.createDataFrame(first, live.LINES_SCHEMA).write.parquet(landing)
+    before = ingest()
+    versions = {r.day.day: r._version for r in spark.read.parquet(Store(spark, target).head()["tables"]["readings"]["partitions"]).collect()}
+    spark.createDataFrame(second, live.LINES_SCHEMA).write.mode("append").parquet(landing)
+    with monkeypatch.context() as stopped:
+        stopped.setattr(Store, "_publish", lambda *_: (_ for _ in ()).throw(RuntimeError("stopped")))
+        with pytest.raises(StreamingQueryException):
+            ingest()
+    assert bag(live.ingested(spark, target).collect()) == before
+    everything = spark.createDataFrame(first + second, live.LINES_SCHEMA)
+    expected = live.first_arrivals(live.conform_deliveries(everything, manifest, registry))
+    assert ingest() == bag(expected.select("station", "data_type", "file_path", "line_no", "timestamp", "values").collect())
+    after = {r.day.day: r._version for r in spark.read.parquet(Store(spark, target).head()["tables"]["readings"]["partitions"]).collect()}
+    assert after[30] == versions[30] and after[31] != versions[31]
