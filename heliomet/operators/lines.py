@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heliomet.functions.cells import split_cells, without_quotes
-from heliomet.functions.parse import parse_timestamp
+from heliomet.functions.parse import parse_number, parse_timestamp
 from heliomet.functions.paths import classify_file_type, file_name, is_live, type_token
 from heliomet.operators.ordering import rank_in_file
 
@@ -55,14 +55,22 @@ def with_delivery_type(df: DataFrame) -> DataFrame:
     )
 
 
+def tail_of_files(lines: DataFrame, days: int) -> DataFrame:
+    """The last ``1440 * days`` lines of each file by line number; all columns stay.
+
+    Only line numbers are ranked.  They give one cut-off per file, and the lines are filtered by it.
+    """
+    ranked = rank_in_file(lines.select("file_path", "line_no"))
+    first = ranked.where(F.col("rn") > F.col("n_in_file") - LINES_PER_DAY * days).groupBy("file_path").agg(F.min("line_no").alias("first_kept"))
+    return lines.join(first, "file_path").where(F.col("line_no") >= F.col("first_kept")).drop("first_kept")
+
+
 def tail_lines(lines: DataFrame, days: int = 3) -> DataFrame:
     """Keep the last ``1440 * days`` lines of each file by line number.
 
     Every line counts, blank and preamble lines included; shorter files are kept whole.
     """
-    keep = LINES_PER_DAY * days
-    ranked = rank_in_file(lines.select("file_path", "line_no", "line"))
-    return ranked.where(F.col("rn") > F.col("n_in_file") - keep).select("file_path", "line_no", "line")
+    return tail_of_files(lines.select("file_path", "line_no", "line"), days)
 
 
 def preview_rows(lines: DataFrame, skip: int = 3, n: int = 20) -> DataFrame:
@@ -106,3 +114,22 @@ def discover_header(lines: DataFrame, max_line: int = 10) -> DataFrame:
         F.min("line_no").alias("line_no"),
         F.min_by("cells", "line_no").alias("headers"),
     )
+
+
+def infer_kinds(named: DataFrame) -> DataFrame:
+    """The narrowest kind that all filled cells of each column have: ``data_type``, ``name`` and ``kind``.
+
+    ``named`` has ``data_type`` and ``named`` (name to cell text).  Kinds are ``int``, ``bigint``, ``double``,
+    ``timestamp`` and ``text``; a column without a filled cell is ``text``.  One aggregation covers all types and columns.
+    """
+    cells = named.select("data_type", F.explode("named").alias("name", "cell")).where(F.col("cell") != "")
+    kind = (F.when(F.col("cell").rlike(r"^[+-]?\d{1,9}$"), 0).when(F.col("cell").rlike(r"^[+-]?\d{1,18}$"), 1)
+            .when(parse_number(F.col("cell")).isNotNull(), 2).when(parse_timestamp(F.col("cell")).isNotNull(), 3).otherwise(4))
+    found = cells.groupBy("data_type", "name").agg(F.min(kind).alias("least"), F.max(kind).alias("most"))
+    most = F.when((F.col("most") == 3) & (F.col("least") < 3), 4).otherwise(F.col("most"))
+    names = named.select("data_type", F.explode(F.map_keys("named")).alias("name")).distinct()
+    return names.join(found, ["data_type", "name"], "left").select(
+        "data_type", "name", F.coalesce(F.get(F.array(*map(F.lit, KINDS)), most), F.lit("text")).alias("kind"))
+
+
+KINDS = ("int", "bigint", "double", "timestamp", "text")

@@ -12,25 +12,23 @@ from heliomet.operators.archive import archive_file_filter, archive_records
 from heliomet.session import materialize
 from heliomet.sources.tables import Tables
 
-# Reporting time used when the session does not set ``heliomet.as_of``: the
-# midnight after the last day of the bundled example data.  Naive and UTC.
-DEFAULT_AS_OF = dt.datetime(2024, 4, 1, 0, 0, 0)
 AS_OF_CONF = "heliomet.as_of"
+# Reporting time where the session does not set one, for tables that end in the past.  Naive and UTC; None is now.
+default_as_of: dt.datetime | None = None
 
 
 def as_of(spark: SparkSession) -> dt.datetime:
-    """The reporting time: ``heliomet.as_of`` (ISO text, UTC) or the default."""
+    """The reporting time: ``heliomet.as_of`` of the session (ISO text, UTC), else the default, which is now."""
     text = spark.conf.get(AS_OF_CONF, None)
-    return dt.datetime.fromisoformat(text) if text else DEFAULT_AS_OF
+    if text:
+        return dt.datetime.fromisoformat(text)
+    return default_as_of or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
 
 
 def tables(spark: SparkSession, folder: str) -> Tables:
     return Tables(spark, folder)
 
 
-MD_MEASURES_FALLBACK = ["tp_sfc", "humid_sfc", "press", "rain", "ws10_avg", "ws10_std", "wd10_avg", "wd10_std"]
-
-
 def md_layout(t: Tables) -> tuple[list[str], list[str]]:
     """Canonical MD columns and measures from the alias dictionary."""
     cols = conform.canonical_columns(t.column_aliases, "MD")

@@ -5,14 +5,16 @@ Each function takes a session and a folder of input tables and returns a DataFra
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heliomet.functions.parse import parse_number, parse_timestamp
 from heliomet.operators import lines as line_ops
 from heliomet.operators import monitor
-from heliomet.operators.naming import prepared_registry
+from heliomet.operators.archive import QUALIFIED_TYPES
+from heliomet.operators.naming import apply_header
 from heliomet.plans.common import tables
+from heliomet.session import materialize
 
 
 # SQL (DuckDB, tables as views) stating what the line queries return; the tests compare the jobs with it.
@@ -50,53 +52,42 @@ def decimate(spark: SparkSession, folder: str, target: int = 1000) -> DataFrame:
     return line_ops.decimate(rows, target).select("file_path", "line_no", "timestamp")
 
 
-def _present(c: str):
-    return F.col(c).isNotNull() & (F.col(c) != "")
+def _wellformed_rows(t, types: tuple[str, ...]) -> DataFrame:
+    """Rows of the types with a valid time and as many cells as registered names."""
+    lines = line_ops.with_delivery_type(t.logger_lines.select("station", "file_path", "line_no", "line"))
+    records = line_ops.parse_lines(lines.where(F.col("data_type").isin(*types))).where("record and is_data")
+    named = apply_header(records, t.header_registry).where(F.col("n_cells") == F.size("names"))
+    return named.select("data_type", "file_path", "line_no", "named")
+
 
+def _typed(cell: Column, kind: str) -> Column:
+    filled = F.when(cell != "", cell)
+    if kind in ("int", "bigint"):
+        return filled.try_cast(kind)
+    return {"double": parse_number, "timestamp": parse_timestamp}.get(kind, lambda _: cell)(filled)
 
-def read_csv_lenient(spark: SparkSession, folder: str, data_type: str = "MD") -> DataFrame:
-    """Logger rows of one type read with inferred column types, malformed rows dropped.
 
-    Names come from the registry; a row is malformed when its cell count differs
-    from its header's width.  Each column's type is inferred over all rows: integer
-    when every non-empty cell is a whole number, double when every one is a
-    number, timestamp when every one is a logger timestamp, else text.
+def read_csv_lenient(spark: SparkSession, folder: str, data_type: str | None = None) -> DataFrame:
+    """Logger rows read with inferred column types; rows without a valid time or of another width than
+    their header's are dropped.
+
+    A column is an integer, number or timestamp if all its filled cells are, else text.  With ``data_type``, the
+    rows of that type have a column for each name.  Without it, solar, weather and wind rows come together, and
+    ``integers``, ``numbers``, ``times`` and ``texts`` map the names of each kind to their values.
     """
     t = tables(spark, folder)
-    lines = line_ops.with_delivery_type(t.logger_lines.select("station", "file_path", "line_no", "line"))
-    parsed = line_ops.parse_lines(lines.where(F.col("data_type") == data_type)).where(F.col("record"))
-    keyed = parsed.withColumn("header_key", F.concat(F.col("data_type"), F.lit("_RAW_HEADER")))
-    named = keyed.join(prepared_registry(t.header_registry), ["station", "header_key"], "inner")
-    wellformed = named.where(F.col("n_cells") == F.size("names"))
-    cols = [r.name for r in (
-        prepared_registry(t.header_registry).where(F.col("header_key") == f"{data_type}_RAW_HEADER")
-        .select(F.explode("uniq_names").alias("name")).distinct().collect()
-    )]
-    cols = sorted(cols)
-    cell_map = F.map_from_arrays("uniq_names", F.transform("uniq_idx", lambda i: F.get(F.col("cells"), i - 1)))
-    value = {c: F.try_element_at(cell_map, F.lit(c)) for c in cols}
-    wide = wellformed.select("file_path", "line_no", *[value[c].alias(c) for c in cols])
-    checks = []
-    for c in cols:
-        checks += [
-            F.bool_and(~_present(c) | F.col(c).rlike(r"^[+-]?\d{1,9}$")).alias(f"{c}__int"),
-            F.bool_and(~_present(c) | F.col(c).rlike(r"^[+-]?\d{1,18}$")).alias(f"{c}__bigint"),
-            F.bool_and(~_present(c) | parse_number(F.col(c)).isNotNull()).alias(f"{c}__num"),
-            F.bool_and(~_present(c) | parse_timestamp(F.col(c)).isNotNull()).alias(f"{c}__ts"),
-        ]
-    # One aggregate pass infers every column's type; only the verdicts reach the driver.
-    kinds = wide.agg(*checks).first() if cols else None
-    out = [F.col("file_path"), F.col("line_no")]
-    for c in cols:
-        text = F.when(_present(c), F.col(c))
-        if kinds[f"{c}__int"]:
-            out.append(text.try_cast("int").alias(c))
-        elif kinds[f"{c}__bigint"]:
-            out.append(text.try_cast("bigint").alias(c))
-        elif kinds[f"{c}__num"]:
-            out.append(parse_number(text).alias(c))
-        elif kinds[f"{c}__ts"]:
-            out.append(parse_timestamp(text).alias(c))
-        else:
-            out.append(F.col(c))
-    return wide.select(*out)
+    rows = materialize(_wellformed_rows(t, (data_type,) if data_type else QUALIFIED_TYPES), "named-rows")
+    kinds = line_ops.infer_kinds(rows)
+    if data_type:
+        # One row per column name of the type comes to the driver.
+        columns = sorted((r["name"], r["kind"]) for r in kinds.collect())
+        return rows.select("file_path", "line_no", *[_typed(F.try_element_at("named", F.lit(name)), kind).alias(name) for name, kind in columns])
+    by_type = kinds.groupBy("data_type").agg(F.map_from_entries(F.collect_list(F.struct("name", "kind"))).alias("kinds"))
+    typed = rows.join(by_type, "data_type")
+
+    def of_kind(*wanted: str) -> Column:
+        chosen = F.map_filter("named", lambda name, cell: F.col("kinds")[name].isin(*wanted))
+        return F.transform_values(chosen, lambda name, cell: _typed(cell, wanted[-1]))
+
+    return typed.select("data_type", "file_path", "line_no", of_kind("int", "bigint").alias("integers"), of_kind("double").alias("numbers"),
+                        of_kind("timestamp").alias("times"), of_kind("text").alias("texts"))

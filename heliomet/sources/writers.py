@@ -13,6 +13,8 @@ any file system the cluster uses.
 from __future__ import annotations
 
 import datetime as dt
+import itertools
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -181,39 +183,31 @@ SNAPSHOT_SCHEMA = T.StructType([
 
 
 def write_snapshot(rows: DataFrame, target: str, run_ts: dt.datetime) -> list[str]:
-    """Append one snapshot Parquet per station and type for a run.
+    """Append the snapshots of a run, by station and type.
 
     Files are named ``processed_data_<ST>_<TYPE>_<YYYYMMDD>_<HHMMSS>.parquet`` under
-    ``run_ts=<time>/station=<st>/``; earlier runs are never touched.  Returns the
-    written file paths.
+    ``run_ts=<time>/station=<st>/``; a busy station has several, with a number in front.
+    Files that are there stay, also those of an earlier attempt at this run.  Returns the written
+    file paths.
     """
     spark = rows.sparkSession
     stamp = run_ts.strftime("%Y%m%d_%H%M%S")
-    staging = f"{target.rstrip('/')}/_staging_{stamp}"
+    staging = f"{target.rstrip('/')}/_staging_{stamp}_{uuid.uuid4().hex[:8]}"
     cols = [f.name for f in SNAPSHOT_SCHEMA.fields]
-    (rows.select("station", *cols).repartition("station", "data_type")
+    (rows.select("station", *cols).repartition("station", "data_type", "file_path")
      .write.mode("errorifexists").partitionBy("station", "data_type").parquet(staging))
     fs, staging_path, jvm = _fs(spark, staging)
     run_dir = f"{target.rstrip('/')}/run_ts={run_ts.strftime('%Y-%m-%d %H:%M:%S').replace(':', '%3A')}"
     written = []
-    for st_status in fs.listStatus(staging_path):
-        st_dir = st_status.getPath()
-        if not st_status.isDirectory() or not st_dir.getName().startswith("station="):
-            continue
-        station = st_dir.getName().split("=", 1)[1]
-        for ty_status in fs.listStatus(st_dir):
-            ty_dir = ty_status.getPath()
-            if not ty_status.isDirectory():
-                continue
-            data_type = ty_dir.getName().split("=", 1)[1]
-            parts = [s.getPath() for s in fs.listStatus(ty_dir) if s.getPath().getName().endswith(".parquet")]
-            for i, part in enumerate(sorted(parts, key=lambda p: p.getName())):
-                suffix = "" if i == 0 else f"_{i}"
-                name = f"processed_data_{station.upper()}_{data_type}_{stamp}{suffix}.parquet"
-                dest = jvm.org.apache.hadoop.fs.Path(f"{run_dir}/station={station}/{name}")
-                fs.mkdirs(dest.getParent())
-                fs.rename(part, dest)
-                written.append(dest.toString())
+    for part in sorted(s.getPath().toString() for s in fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{staging}/station=*/data_type=*/*.parquet")) or []):
+        station, data_type = (piece.split("=", 1)[1] for piece in part.split("/")[-3:-1])
+        name = f"processed_data_{station.upper()}_{data_type}_{stamp}.parquet"
+        places = (jvm.org.apache.hadoop.fs.Path(f"{run_dir}/station={station}/{front}{name}") for front in itertools.chain([""], (f"{i}_" for i in itertools.count(1))))
+        dest = next(place for place in places if not fs.exists(place))
+        fs.mkdirs(dest.getParent())
+        if not fs.rename(jvm.org.apache.hadoop.fs.Path(part), dest):
+            raise OSError(f"could not publish {dest.toString()}; the rows are in {part}")
+        written.append(dest.toString())
     fs.delete(staging_path, True)
     return written
 

@@ -20,7 +20,9 @@ def folder(name: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    return build_session(master="local[4]", shuffle_partitions=8)
+    session = build_session(master="local[4]", shuffle_partitions=8)
+    session.conf.set("heliomet.as_of", "2024-04-01T00:00:00")  # the tables end the day before
+    return session
 
 
 def duck(data: str) -> duckdb.DuckDBPyConnection:

@@ -88,3 +88,20 @@ def test_catalog_json_round_trip(spark, out):
     writers.write_catalog(cat, f"{out}/cat")
     r = writers.read_catalog(spark, f"{out}/cat", "/dados/").first()
     assert (r.id, r.caminho, r.estacao, r.is_historico, r.tipo, r.ano) == (5, "/dados/coleta/a/x.dat", "a", True, "SD", 2024)
+
+
+def test_snapshots_of_a_busy_station(spark, out):
+    paths = [f"coleta/aaa/data/live/{i}/AAA_{t}.DAT" for i in range(30) for t in ("MD", "SD")]
+    rows = spark.createDataFrame([("aaa", p[-6:-4], p, 1, dt.datetime(2024, 3, 31, 23, 0), {"t": 1.0}, None, True) for p in paths],
+                                 "station string, data_type string, file_path string, line_no long, timestamp timestamp_ntz, "
+                                 "values map<string,double>, cells array<string>, named boolean")
+    # The adaptive planner would put so few rows into one task.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        first = writers.write_snapshot(rows, f"{out}/busy", dt.datetime(2024, 4, 1))
+        again = writers.write_snapshot(rows.limit(3), f"{out}/busy", dt.datetime(2024, 4, 1))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(first) > 2 and not set(first) & set(again)
+    back = writers.read_snapshots(spark, f"{out}/busy").collect()
+    assert len(back) == 63 and all(r.data_type == r.file_path[-6:-4] for r in back)
