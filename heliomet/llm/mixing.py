@@ -4,7 +4,8 @@ Every source has a target number of words.  Documents first get the whole copies
 that the ratio of target to size makes certain.  The rest of the target is filled
 by a sample: each document draws a fixed random number ``u`` and is ranked by the
 odds of ``u`` over the odds of its inclusion, and documents are taken in that
-order until the words add up.
+order until the words add up.  The odds of inclusion grow with a document's length
+against the mean of its source, since longer texts give a model more context.
 
 The order is never held in one place.  Ranks fall into many bins per source; the
 sums of the bins say where each bin begins, and running sums are taken within bins.
@@ -18,6 +19,8 @@ from pyspark.sql import functions as F
 from heliomet.session import materialize
 
 BINS = 4096
+# How much more or less than a document of mean length others are favoured at most.
+MOST_FAVOUR = 8.0
 
 
 def word_count(text: Column) -> Column:
@@ -43,7 +46,7 @@ def targets(sizes: DataFrame, weights: tuple[float, ...], most: float) -> DataFr
     share = weighed.withColumn("share", left / F.sum("weight").over(rest))
     stops = F.col("share") * F.col("weight") > most * F.col("source_size")
     level = F.min(F.when(~stops, F.struct(F.col("source_size") / F.col("weight"), "share"))).over(Window.partitionBy())
-    return share.select("source", "source_size", F.least(
+    return share.select(*sizes.columns, F.least(
         most * F.col("source_size"), F.coalesce(level["share"] * F.col("weight"), most * F.col("source_size"))).alias("target"))
 
 
@@ -61,14 +64,17 @@ def mix_sources(documents: DataFrame, id: str = "doc_id", text: str = "text", so
     sized = materialize(documents.select(
         carried, F.col(f"`{id}`").alias("id"), F.col(f"`{source}`").alias("source"), word_count(F.col(f"`{text}`")).alias("size"),
     ), "sized-documents")
-    goals = materialize(targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, most), "mix-targets")
+    goals = materialize(targets(sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("n")), weights, most), "mix-targets")
     ratio = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     chance = F.col("ratio") - F.floor("ratio")
     u = (F.pmod(F.xxhash64(F.lit(seed), "id"), F.lit(2**52)) + 0.5) / F.lit(float(2**52))
     ranked = sized.join(goals.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of"))).drop("of")
     ranked = ranked.withColumn("ratio", ratio).withColumn("u", u)
-    ranked = ranked.withColumn("rank", F.when(chance > 0, (F.col("u") / (1 - F.col("u"))) / (chance / (1 - chance))))
-    ranked = ranked.withColumn("bin", F.floor(BINS * F.col("u"))).drop("u")
+    favour = F.greatest(F.lit(1 / MOST_FAVOUR), F.least(F.lit(MOST_FAVOUR), F.col("size") * F.col("n") / F.greatest("source_size", F.lit(1))))
+    ranked = ranked.withColumn("drawn", F.col("u") / (1 - F.col("u")) / favour).drop("u")
+    ranked = ranked.withColumn("rank", F.when(chance > 0, F.col("drawn") / (chance / (1 - chance))))
+    # Within a source, the odds drawn are in the order of the ranks.
+    ranked = ranked.withColumn("bin", F.floor(BINS * F.col("drawn") / (1 + F.col("drawn")))).drop("drawn")
     bins = ranked.groupBy("source", "bin").agg(F.sum("size").alias("words"))
     upto = Window.partitionBy("source").orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
     bins = bins.select(F.col("source").alias("of"), F.col("bin").alias("at"), F.coalesce(F.sum("words").over(upto), F.lit(0)).alias("before"))

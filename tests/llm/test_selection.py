@@ -101,6 +101,25 @@ def test_mix_meets_targets(spark, documents, empty):
     assert mix_sources(documents).count() == documents.count() and mixed(empty).count() == 0
 
 
+def test_longer_documents_are_favoured_in_the_order_of_their_ranks(spark):
+    rows = [(i, "w " * (10 if i % 2 else 60), "ab"[i % 5 == 0]) for i in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    draws = {r[0]: r[1] for r in docs.selectExpr("doc_id", "(pmod(xxhash64(1, doc_id), 4503599627370496) + 0.5D) / 4503599627370496D").collect()}
+    found = {r.document.doc_id: r for r in mix_sources(docs).collect()}
+    for source in "ab":
+        members = [i for i, _, s in rows if s == source]
+        size, target = found[members[0]].source_size, found[members[0]].target
+        whole, chance = divmod(target / size, 1)
+        mean, words = size / len(members), 0
+        # Odds of the draw over the odds of inclusion; documents are taken while their middle lies within the target.
+        ranks = {i: draws[i] / (1 - draws[i]) / (chance / (1 - chance) * min(8, max(1 / 8, found[i].size / mean))) for i in members}
+        for i in sorted(members, key=ranks.get):
+            assert found[i].copies == whole + (words + found[i].size / 2 <= chance * size)
+            words += found[i].size
+        extra = {long: np.mean([found[i].copies - whole for i in members if (found[i].size == 60) == long]) for long in (True, False)}
+        assert extra[True] > extra[False]
+
+
 def test_url_rules_and_neighbours(spark):
     page = "<a href='https://{}/x'>link</a>"
     # Made-up pages: bad.test is blocked by rule, near.test links to it, fine.test is linked by a trusted host.
