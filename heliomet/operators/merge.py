@@ -6,11 +6,9 @@ Two policies, both applying files in ``file_path`` order:
   table nor an earlier file.  One pass is exact: a key is inserted by the first
   file holding it, and only if the table lacks it.
 * replace-range: a file with any colliding key first deletes the table rows of
-  its station inside the file's time range, then inserts all its rows.  Later
-  files see earlier ones, so files whose ranges overlap are applied in rounds:
-  files of one station are grouped into chains of overlapping ranges, and
-  round r applies the r-th file of every chain.  Rows outside every file range
-  never change and skip the rounds.
+  its station inside the file's time range, then inserts all its rows.  Which files
+  collide is decided on keys and file bounds alone; a row then stays if no later
+  colliding file covers its time, so full rows are read once.
 """
 
 from __future__ import annotations
@@ -18,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from heliomet.session import fresh_folder
+from heliomet.session import materialize
 
 KEY = ["acronym", "timestamp"]
 
@@ -70,81 +68,97 @@ def file_bounds(batch: DataFrame) -> DataFrame:
     )
 
 
-def _chain_rounds(bounds: DataFrame) -> DataFrame:
-    """Give each (file, acronym) range its chain id and its round (rank by path in the chain).
+def _slices(bounds: DataFrame) -> DataFrame:
+    """Time slices that no file begins or ends in: ``acronym, day, begin, until`` and ``files``, all files that cover it.
 
-    Ranges of one acronym chain together when they overlap; the per-file table
-    is small (one row per batch file), so windows over it are cheap.
+    Slices are cut per station and day, so a station with many files spreads over its days.
     """
-    by_lo = Window.partitionBy("acronym").orderBy("lo", "hi", "file_path")
-    prev_hi = F.max("hi").over(by_lo.rowsBetween(Window.unboundedPreceding, -1))
-    starts = bounds.withColumn("_new", F.when(prev_hi.isNull() | (F.col("lo") > prev_hi), 1).otherwise(0))
-    chained = starts.withColumn("chain", F.sum("_new").over(by_lo.rowsBetween(Window.unboundedPreceding, 0)))
-    by_path = Window.partitionBy("acronym", "chain").orderBy("file_path")
-    return chained.withColumn("round", F.row_number().over(by_path)).drop("_new")
+    next_day = F.date_add("day", 1).cast("timestamp_ntz")
+    pieces = bounds.withColumn("day", F.explode(F.sequence(F.to_date("lo"), F.to_date("hi")))).select(
+        "acronym", "day", "file_path", F.greatest("lo", F.col("day").cast("timestamp_ntz")).alias("first"),
+        F.least(F.timestamp_add("MICROSECOND", F.lit(1), F.col("hi")), next_day).alias("end"))
+    cuts = pieces.select("acronym", "day", F.explode(F.array("first", "end")).alias("begin")).distinct()
+    following = F.lead("begin").over(Window.partitionBy("acronym", "day").orderBy("begin"))
+    covered = cuts.withColumn("until", following).join(pieces, ["acronym", "day"]).where(
+        (F.col("first") <= F.col("begin")) & (F.col("until") <= F.col("end")))
+    return covered.groupBy("acronym", "day", "begin", "until").agg(F.collect_set("file_path").alias("files"))
 
 
-def _in_ranges(rows: DataFrame, ranges: DataFrame, how: str) -> DataFrame:
-    """Semi or anti join of rows to (acronym, lo, hi) ranges on station and time."""
-    r = ranges.select(F.col("acronym").alias("_ra"), F.col("lo").alias("_lo"), F.col("hi").alias("_hi"))
-    cond = (rows["acronym"] == r["_ra"]) & (rows["timestamp"] >= r["_lo"]) & (rows["timestamp"] <= r["_hi"])
-    return rows.join(r, cond, how)
+def _in_slice(rows: DataFrame, slices: DataFrame, how: str) -> DataFrame:
+    """Join rows to the one slice that holds their time, if any."""
+    s = slices.select(F.col("acronym").alias("_acronym"), F.col("day").alias("_day"),
+                      *[c for c in slices.columns if c not in ("acronym", "day")])
+    same_day = (rows["acronym"] == s["_acronym"]) & (F.to_date(rows["timestamp"]) == s["_day"])
+    return rows.join(s, same_day & (rows["timestamp"] >= s["begin"]) & (rows["timestamp"] < s["until"]), how)
 
 
-def upsert_replace_range(base: DataFrame, batch: DataFrame, columns: list[str],
-                         checkpoint: bool = True) -> tuple[DataFrame, DataFrame]:
+def _held_keys(base: DataFrame, batch: DataFrame, slices: DataFrame) -> DataFrame:
+    """Per slice and holder of keys in it, the holder before it in file order and the rows concerned.
+
+    Holders are files, and the empty text for the table as it was.
+    """
+    keys = base.select(*KEY, F.lit("").alias("holder")).union(batch.select(*KEY, "file_path"))
+    keys = keys.groupBy(*KEY, "holder").agg(F.count(F.lit(1)).alias("n"))
+    keys = keys.groupBy(*KEY).agg(F.sort_array(F.collect_list(F.struct("holder", "n"))).alias("holders"))
+    each = _in_slice(keys, slices, "inner").select("acronym", "_day", "begin", "files", "holders", F.posexplode("holders").alias("at", "one"))
+    before = F.get("holders", F.col("at") - 1)["holder"]
+    return each.groupBy("acronym", F.col("_day").alias("day"), "begin", "files", F.col("one.holder").alias("holder"), before.alias("before")).agg(
+        F.sum("one.n").alias("n"))
+
+
+def _collisions(bounds: DataFrame, held: DataFrame) -> DataFrame:
+    """Whether each file meets a row with one of its keys when its turn comes: ``file_path, acronym, collided``.
+
+    The last earlier holder of a key still has it unless a colliding file in between
+    covers its time.  Most files are decided at once; the others wait for the files in
+    between, and every pass over these few rows per file decides at least the first that waits.
+    """
+    file = ["acronym", "file_path"]
+    between = F.filter("files", lambda f: (f > F.col("before")) & (f < F.col("holder")))
+    meetings = materialize(held.where(F.col("before").isNotNull()).select(
+        "acronym", F.col("holder").alias("file_path"), F.array_sort(between).alias("between")).distinct(), "meetings")
+    fewest = meetings.groupBy(*file).agg(F.min(F.size("between")).alias("fewest"))
+    state = materialize(bounds.select(*file).join(fewest, file, "left").select(
+        *file, F.when(F.col("fewest").isNull(), False).when(F.col("fewest") == 0, True).alias("collided")), "collisions")
+    while not state.where(F.col("collided").isNull()).isEmpty():
+        waiting = meetings.join(state.where(F.col("collided").isNull()).select(*file), file, "left_semi")
+        known = state.select("acronym", F.col("file_path").alias("other"), "collided")
+        each = waiting.withColumn("other", F.explode("between")).join(known, ["acronym", "other"])
+        all_known = F.count("collided") == F.count(F.lit(1))
+        met = each.groupBy(*file, "between").agg(
+            F.when(F.bool_or("collided"), False).when(all_known, True).alias("collided"))
+        found = met.groupBy(*file).agg(F.when(F.bool_or("collided"), True).when(all_known, False).alias("found"))
+        state = materialize(state.join(found, file, "left").select(*file, F.coalesce("collided", "found").alias("collided")), "collisions")
+    return state
+
+
+def upsert_replace_range(base: DataFrame, batch: DataFrame, columns: list[str]) -> tuple[DataFrame, DataFrame]:
     """Apply batch files with replace-range semantics.
 
     Returns ``(table, per_file)`` where ``table`` has ``columns`` plus ``source`` and
     ``per_file`` has ``file_path, acronym, collided, deleted`` per (file, acronym).
+    Rows without a station or time are never replaced.
     """
-    spark = base.sparkSession
-    rows = batch.select(*columns, "file_path")
-    bounds = _chain_rounds(file_bounds(batch)).cache()
-    table = base.select(*columns, F.lit(None).cast("string").alias("source"))
-    untouched = _in_ranges(table, bounds, "left_anti")
-    region = _in_ranges(table, bounds, "left_semi")
-    max_round = bounds.agg(F.max("round")).first()[0] or 0
-    stats = []
-    folder = fresh_folder(spark, "replace-range") if checkpoint else None
-    for r in range(1, max_round + 1):
-        files_r = bounds.where(F.col("round") == r).select("file_path", "acronym", "lo", "hi")
-        incoming = rows.join(files_r.select("file_path", "acronym"), ["file_path", "acronym"], "left_semi")
-        region_keys = region.select(*KEY).distinct()
-        collided = (
-            incoming.select("file_path", *KEY).join(region_keys, KEY, "left_semi")
-            .select("file_path", "acronym").distinct()
-        )
-        coll_ranges = files_r.join(collided, ["file_path", "acronym"], "inner")
-        r_ranges = coll_ranges.select(
-            F.col("file_path").alias("_cf"), F.col("acronym").alias("_ra"), F.col("lo").alias("_lo"),
-            F.col("hi").alias("_hi"),
-        )
-        hit = (region["acronym"] == r_ranges["_ra"]) & (region["timestamp"] >= r_ranges["_lo"]) & (
-            region["timestamp"] <= r_ranges["_hi"])
-        deleted = region.join(r_ranges, hit, "inner").groupBy("_cf", "_ra").agg(F.count(F.lit(1)).alias("deleted"))
-        stats.append(
-            files_r.select("file_path", "acronym")
-            .join(collided.withColumn("collided", F.lit(True)), ["file_path", "acronym"], "left")
-            .join(deleted.withColumnRenamed("_cf", "file_path").withColumnRenamed("_ra", "acronym"),
-                  ["file_path", "acronym"], "left")
-            .select("file_path", "acronym", F.coalesce("collided", F.lit(False)).alias("collided"),
-                    F.coalesce("deleted", F.lit(0)).cast("long").alias("deleted"))
-        )
-        kept = _in_ranges(region, coll_ranges, "left_anti")
-        added = incoming.select(*columns, F.col("file_path").alias("source"))
-        region = kept.unionByName(added)
-        if folder:
-            path = f"{folder}/round-{r}"
-            region.write.mode("overwrite").parquet(path)
-            region = spark.read.parquet(path)
-            stat_path = f"{folder}/stats-{r}"
-            stats[-1].write.mode("overwrite").parquet(stat_path)
-            stats[-1] = spark.read.parquet(stat_path)
-    bounds.unpersist()
-    table = untouched.unionByName(region)
-    per_file = union_batches(stats) if stats else spark.createDataFrame(
-        [], "file_path string, acronym string, collided boolean, deleted bigint")
+    bounds = materialize(file_bounds(batch).where(F.col("lo").isNotNull()), "file-bounds")
+    slices = materialize(_slices(bounds), "slices")
+    held = materialize(_held_keys(base, batch, slices), "held-keys")
+    state = _collisions(bounds, held)
+    colliding = state.where("collided").select("acronym", "file_path")
+
+    last = slices.withColumn("file_path", F.explode("files")).join(colliding, ["acronym", "file_path"]).groupBy(
+        "acronym", "day", "begin", "until").agg(F.max("file_path").alias("last"))
+    rows = base.select(*columns, F.lit(None).cast("string").alias("source")).unionByName(
+        batch.select(*columns, F.col("file_path").alias("source")))
+    stays = F.col("last").isNull() | (F.coalesce("source", F.lit("")) >= F.col("last"))
+    table = _in_slice(rows, last, "left").where(stays).select(*columns, "source")
+
+    later = F.explode(F.filter("files", lambda f: f > F.col("holder"))).alias("file_path")
+    groups = held.groupBy("acronym", "day", "begin", "holder", "files").agg(F.sum("n").alias("n"))
+    deleted = groups.select("acronym", "day", "begin", "holder", "n", later).join(colliding, ["acronym", "file_path"]).groupBy(
+        "acronym", "day", "begin", "holder", "n").agg(F.min("file_path").alias("file_path"))
+    deleted = deleted.groupBy("acronym", "file_path").agg(F.sum("n").alias("deleted"))
+    per_file = state.join(deleted, ["acronym", "file_path"], "left").select(
+        "file_path", "acronym", "collided", F.coalesce("deleted", F.lit(0)).cast("long").alias("deleted"))
     return table, per_file
 
 

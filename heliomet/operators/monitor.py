@@ -9,15 +9,17 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from heliomet.functions.parse import null_sentinel
+from heliomet.functions.parse import null_sentinel, parse_number, parse_timestamp
 from heliomet.functions.paths import file_name, is_live, type_token
 from heliomet.functions.solar import DEFAULT_TURBIDITY, clear_sky
 from heliomet.functions.timeutil import age_hours, age_label, freshness_status, wall_lit
 from heliomet.operators.lines import parse_lines
-from heliomet.operators.naming import apply_header, coerce_types, measure_values
+from heliomet.operators.naming import KEY_NAME_COUNT, TIMESTAMP_NAME, prepared_registry
+from heliomet.session import materialize
+from heliomet.sources.config import HEADER_SUFFIX
 
 STATUSES = ("green", "yellow", "red")
 RECENT_HOURS = 72
@@ -106,20 +108,24 @@ def freshness_summary(board: DataFrame) -> DataFrame:
     )
 
 
-def latest_named_rows(lines: DataFrame, registry: DataFrame) -> DataFrame:
-    """Record rows of each latest delivery, named by the registry (entries without names dropped)."""
-    rows = delivery_rows(lines, latest_deliveries(lines)).where(F.col("record") | F.col("is_data"))
-    named = apply_header(rows, registry).where(F.col("names").isNotNull())
-    return coerce_types(named)
+def _named_deliveries(lines: DataFrame, registry: DataFrame) -> DataFrame:
+    """Each station's latest delivery per type that has registry names, with the places of its time and measures.
 
+    A small table, staged because both a delivery's rows and its names are looked up in it.
+    """
+    latest = latest_deliveries(lines).withColumn("header_key", F.concat(F.col("data_type"), F.lit(HEADER_SUFFIX)))
+    named = latest.join(prepared_registry(registry), ["station", "header_key"])
+    return materialize(named.select(
+        "file_path", "station", "data_type", F.size("names").cast("int").alias("n_columns"),
+        F.array_position("names", TIMESTAMP_NAME).cast("int").alias("time_cell"),
+        F.arrays_zip("measure_names", "measure_idx").alias("measures")), "latest-deliveries")
 
-def _latest_with_names(lines: DataFrame, registry: DataFrame) -> DataFrame:
-    """Each station's latest delivery per type that has registry names, with the names."""
-    from heliomet.operators.naming import prepared_registry
-    from heliomet.sources.config import HEADER_SUFFIX
 
-    latest = latest_deliveries(lines).withColumn("header_key", F.concat(F.col("data_type"), F.lit(HEADER_SUFFIX)))
-    return latest.join(prepared_registry(registry), ["station", "header_key"], "inner")
+def _delivery_times(lines: DataFrame, latest: DataFrame) -> DataFrame:
+    """Parsed lines of the deliveries in ``latest``, each with its named ``timestamp``."""
+    chosen = latest.select("file_path", "station", "data_type", "time_cell")
+    rows = parse_lines(lines.select("file_path", "line_no", "line").join(chosen, "file_path"))
+    return rows.withColumn("timestamp", parse_timestamp(F.get("cells", F.col("time_cell") - 1)))
 
 
 def dataset_overview(lines: DataFrame, registry: DataFrame) -> DataFrame:
@@ -127,14 +133,13 @@ def dataset_overview(lines: DataFrame, registry: DataFrame) -> DataFrame:
 
     A delivery without record rows still has its row (0 rows, null times).
     """
-    named = latest_named_rows(lines, registry).where(F.col("record"))
-    stats = named.groupBy("station", "data_type").agg(
+    latest = _named_deliveries(lines, registry)
+    stats = _delivery_times(lines, latest).where(F.col("record")).groupBy("station", "data_type").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.min("timestamp").alias("first_ts"),
         F.max("timestamp").alias("last_ts"),
     )
-    entries = _latest_with_names(lines, registry).select("station", "data_type", F.size("names").cast("int").alias("n_columns"))
-    return entries.join(stats, ["station", "data_type"], "left").select(
+    return latest.join(stats, ["station", "data_type"], "left").select(
         "station", "data_type", F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows"), "n_columns",
         "first_ts", "last_ts",
     )
@@ -142,28 +147,34 @@ def dataset_overview(lines: DataFrame, registry: DataFrame) -> DataFrame:
 
 def recent_station_stats(lines: DataFrame, registry: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Per station, type and measure of the latest delivery's last 72 hours:
-    count, mean, min, max and sample standard deviation."""
-    named = latest_named_rows(lines, registry).where(F.col("is_data"))
-    cutoff = wall_lit(as_of - dt.timedelta(hours=RECENT_HOURS))
-    recent = F.col("timestamp") >= cutoff
-    flags = named.groupBy("station", "data_type").agg(F.max(recent).alias("_any_recent"))
-    kept = named.join(flags, ["station", "data_type"], "inner").where(
-        recent | ~F.coalesce(F.col("_any_recent"), F.lit(False))
-    )
-    values = kept.select("station", "data_type", F.explode(measure_values(kept)).alias("variable", "value"))
-    stats = values.groupBy("station", "data_type", "variable").agg(
-        F.count("value").alias("n"),
-        F.avg("value").alias("mean"),
-        F.min("value").alias("min"),
-        F.max("value").alias("max"),
-        F.stddev_samp("value").alias("stddev"),
-    )
+    count, mean, min, max and sample standard deviation.
+
+    A delivery without recent readings is summarised whole.  Cells are summarised by
+    place, over recent and over all rows at once, and named at the end.
+    """
+    latest = _named_deliveries(lines, registry)
+    recent = F.col("timestamp") >= wall_lit(as_of - dt.timedelta(hours=RECENT_HOURS))
+    cells = _delivery_times(lines, latest).where(F.col("is_data")).select(
+        "station", "data_type", F.coalesce(recent, F.lit(False)).alias("recent"), F.posexplode("cells").alias("at", "cell"))
+    # Every data row has a first cell, which tells whether any row is recent.
+    cells = cells.where((F.col("at") == 0) | (F.col("at") >= KEY_NAME_COUNT)).withColumn("value", parse_number(F.col("cell")))
+
+    def summary(value: Column) -> Column:
+        return F.struct(F.count(value).alias("n"), F.avg(value).alias("mean"), F.min(value).alias("min"), F.max(value).alias("max"),
+                        F.stddev_samp(value).alias("stddev"))
+
+    places = materialize(cells.groupBy("station", "data_type", "at").agg(
+        F.max("recent").alias("any_recent"), summary(F.when(F.col("recent"), F.col("value"))).alias("latest"),
+        summary(F.col("value")).alias("whole")), "cell-statistics")
+    flags = places.where("at = 0").select("station", "data_type", F.col("any_recent").alias("has_recent"))
+    stats = places.join(flags, ["station", "data_type"]).select(
+        "station", "data_type", (F.col("at") + 1).alias("cell"), F.when(F.col("has_recent"), F.col("latest")).otherwise(F.col("whole")).alias("s"))
     # Every registered measure of every latest delivery has a row, even without readings.
-    variables = _latest_with_names(lines, registry).select(
-        "station", "data_type", F.explode("measure_names").alias("variable"))
-    return variables.join(stats, ["station", "data_type", "variable"], "left").select(
-        "station", "data_type", "variable", F.coalesce("n", F.lit(0)).cast("long").alias("n"),
-        "mean", "min", "max", "stddev",
+    variables = latest.select("station", "data_type", F.explode("measures").alias("m")).select(
+        "station", "data_type", F.col("m.measure_names").alias("variable"), F.col("m.measure_idx").alias("cell"))
+    return variables.join(stats, ["station", "data_type", "cell"], "left").select(
+        "station", "data_type", "variable", F.coalesce("s.n", F.lit(0)).cast("long").alias("n"),
+        "s.mean", "s.min", "s.max", "s.stddev",
     )
 
 
@@ -265,8 +276,6 @@ def sw_residual(named: DataFrame, low: float = 0.95, high: float = 1.05) -> Data
     ``named`` needs ``cells``, ``timestamp`` and ``glo_pos``/``dif_pos``/``dir_pos``.
     The display thresholds are carried as constants; no flag is derived.
     """
-    from heliomet.functions.parse import parse_number
-
     def val(pos):
         return parse_number(F.get(F.col("cells"), F.col(pos) - 1))
 
