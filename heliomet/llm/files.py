@@ -10,12 +10,18 @@ import pyarrow as pa
 from pyarrow import fs
 
 
+# Names that Hadoop gives to stores which the file library knows by another name.
+_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
+
 def store(uri: str) -> tuple[fs.FileSystem, str]:
     """The file system of a URI or local path, and the path in it."""
     scheme, colon, rest = uri.partition(":")
     if not colon or "/" in scheme or scheme == "file":
         return fs.LocalFileSystem(), "/" + (rest if colon else uri).lstrip("/")
-    return fs.FileSystem.from_uri(uri)
+    if scheme == "dbfs":  # mounted on every machine that has such a store
+        return fs.LocalFileSystem(), "/dbfs/" + rest.lstrip("/")
+    return fs.FileSystem.from_uri(f"{_SCHEMES.get(scheme, scheme)}:{rest}")
 
 
 @contextmanager

@@ -6,6 +6,9 @@ start of a record together with the place where the next record would begin.  Th
 first record starts at byte 0; following the successors from there, in jumps that
 double, shows where each range is truly entered.  Only records on that chain are
 read, so look-alikes inside payloads are passed over.
+
+Archives of other programs can be read as well, in WARC 1.0 or 1.1 and with records
+of any type.  Compressed archives are refused: unpack them first.
 """
 
 from __future__ import annotations
@@ -25,6 +28,9 @@ from heliomet.llm.files import opened, written
 from heliomet.session import materialize
 
 MAGIC = b"WARC/1.1\r\n"
+_START = re.compile(rb"WARC/1\.[01]\r\n")
+_GZIP = b"\x1f\x8b"
+_OWN_ID = "urn:page:"
 RANGE_BYTES = 16 * 2**20
 _HEADER_BYTES = 4096
 _RECORD = "record_id string, record_type string, target_uri string, refers_to string, payload_bytes long, payload_digest string"
@@ -77,20 +83,23 @@ def write_archives(pages: DataFrame, folder: str, id: str = "page_id", url: str
 
 
 def _header(file: pa.NativeFile, at: int) -> tuple[dict[str, str], int, int] | None:
-    """The fields of the record that may begin at ``at``, and where its block and the next record begin."""
+    """The fields (names in lower case) of the record that may begin at ``at``, and where its block and the next record begin."""
     size = _HEADER_BYTES
     head = file.read_at(size, at)
-    while head.startswith(MAGIC) and b"\r\n\r\n" not in head and len(head) == size:
+    while _START.match(head) and b"\r\n\r\n" not in head and len(head) == size:
         size *= 4
         head = file.read_at(size, at)
+    if at == 0 and head.startswith(_GZIP):
+        raise ValueError("compressed archives can't be read in ranges; unpack them first")
     head, end, _ = head.partition(b"\r\n\r\n")
-    if not head.startswith(MAGIC) or not end:
+    if not _START.match(head + b"\r\n") or not end:
         return None
-    fields = dict(line.partition(": ")[::2] for line in head.decode(errors="replace").split("\r\n")[1:])
-    if not fields.get("Content-Length", "").isdecimal():
+    parts = [line.partition(":") for line in head.decode(errors="replace").split("\r\n")[1:]]
+    fields = {name.strip().lower(): value.strip() for name, _, value in parts}
+    if not re.fullmatch("[0-9]+", fields.get("content-length", "")):
         return None
     block = at + len(head) + 4
-    return fields, block, block + int(fields["Content-Length"]) + 4
+    return fields, block, block + int(fields["content-length"]) + 4
 
 
 def _successors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,7 +108,7 @@ def _successors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with opened(row["file"]) as file:
             data = file.read_at(row["end"] - row["begin"] + len(MAGIC) - 1, row["begin"])
             leaves: dict[int, int | None] = {}
-            for match in reversed(list(re.finditer(re.escape(MAGIC), data))):
+            for match in reversed(list(_START.finditer(data))):
                 at = row["begin"] + match.start()
                 found = _header(file, at)
                 if found:
@@ -120,6 +129,29 @@ def _entries(ranges: DataFrame, most: int) -> DataFrame:
     return reached
 
 
+def _id(field: str | None) -> str | None:
+    """The id in a field; of pages written here, the page's own."""
+    text = (field or "").strip("<>").removeprefix(_OWN_ID)
+    return text or None
+
+
+def _content(fields: dict[str, str], block: bytes) -> tuple[bytes | None, int | None, str | None]:
+    """The payload of a record, its size and its digest; a revisit has no payload but may tell the other two."""
+    http, body = b"", block
+    if fields.get("content-type", "").lower().startswith("application/http"):
+        http, _, body = block.partition(b"\r\n\r\n")
+    kind, _, stated = fields.get("warc-payload-digest", "").partition(":")
+    stated = stated if kind.lower() == "sha1" else None
+    if fields.get("warc-type") == "revisit":
+        size = re.search(rb"(?im)^content-length:\s*([0-9]+)", http)
+        return None, size and int(size[1]), stated
+    digest = base64.b32encode(hashlib.sha1(body).digest()).decode()
+    # The digest of a transfer-encoded payload may be that of the decoded one.
+    if stated and stated.upper() != digest and not re.search(rb"(?im)^transfer-encoding:", http):
+        raise ValueError("the payload doesn't match its digest")
+    return body, len(body), digest
+
+
 def _records(payload: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = [f.split()[0] for f in _RECORD.split(", ")] + ["payload"] * payload
@@ -132,14 +164,12 @@ def _records(payload: bool):
                     if header is None:
                         raise ValueError(f"{row['file']}: no record at byte {at}")
                     fields, block, following = header
-                    http, _, body = file.read_at(following - 4 - block, block).partition(b"\r\n\r\n")
-                    size, digest = int(re.search(rb"Content-Length: (\d+)", http)[1]), fields["WARC-Payload-Digest"][5:]
-                    revisit = fields["WARC-Type"] == "revisit"
-                    if not revisit and (size != len(body) or base64.b32encode(hashlib.sha1(body).digest()).decode() != digest):
-                        raise ValueError(f"{row['file']}: the record at byte {at} is damaged")
-                    ids = [fields[k][len("<urn:page:") : -1] if k in fields else None for k in ("WARC-Record-ID", "WARC-Refers-To")]
-                    found.append((ids[0] or None, fields["WARC-Type"], fields.get("WARC-Target-URI"), ids[1], size, digest)
-                                 + ((None if revisit else body,) if payload else ()))
+                    try:
+                        body, size, digest = _content(fields, file.read_at(following - 4 - block, block))
+                    except ValueError as e:
+                        raise ValueError(f"{row['file']}: the record at byte {at} is damaged: {e}") from e
+                    found.append((_id(fields.get("warc-record-id")), fields.get("warc-type"), fields.get("warc-target-uri"),
+                                  _id(fields.get("warc-refers-to")), size, digest) + ((body,) if payload else ()))
                     at = following
                     if len(found) == 1000 or at >= row["end"]:
                         yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*found), kinds)], names)
@@ -152,12 +182,15 @@ def read_archives(archives: DataFrame, range_bytes: int = RANGE_BYTES, payload:
 
     ``payload_bytes`` and ``payload_digest`` (base32 SHA-1) describe the whole
     payload, also where a record only refers to it; ``payload`` is null there.
+    ``record_type`` is the record's own, such as ``warcinfo`` or ``request``; what a
+    record doesn't tell is null.
     """
     begins = F.explode(F.sequence(F.lit(0).cast("long"), F.col("bytes") - 1, F.lit(range_bytes).cast("long"))).alias("begin")
     ranges = archives.where("bytes > 0").select("file", "bytes", begins)
     ranges = ranges.select("file", "begin", F.least("bytes", F.col("begin") + range_bytes).alias("end"))
     n, most = archives.agg(F.sum(F.ceil(F.col("bytes") / range_bytes)), F.max(F.ceil(F.col("bytes") / range_bytes))).first()
     ranges = materialize(ranges.repartition(n or 1), "archive-ranges")
-    inside = (F.col("at") >= F.col("begin")) & (F.col("at") < F.col("end"))
-    entered = ranges.join(_entries(ranges, most or 1), "file").where(inside).select("file", "at", "end")
+    # Each range is entered once at most, so this joins one row with one.
+    entries = _entries(ranges, most or 1).withColumn("begin", F.col("at") - F.col("at") % range_bytes)
+    entered = ranges.join(entries, ["file", "begin"]).select("file", "at", "end")
     return entered.repartition(n or 1).mapInArrow(_records(payload), _RECORD + ", payload binary" * payload)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import os
 import zlib
@@ -12,6 +13,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from heliomet.llm import files
 from heliomet.llm.files import written
 from heliomet.llm.pieces import codec, encode_pieces
 from heliomet.llm.token_counts import bytes_within, count_tokens, counter, store_prefix_counts, tokens_upto
@@ -121,3 +123,36 @@ def test_a_failed_task_leaves_no_file(tmp_path):
         out.write(b"half")
         raise RuntimeError
     assert not (tmp_path / "a/b.bin").exists()
+
+
+def test_archives_of_other_programs(spark, tmp_path):
+    def record(version, fields, block):
+        lines = "".join(f"{k}:{v}\r\n" for k, v in fields.items())
+        return f"WARC/{version}\r\n{lines}content-length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n"
+
+    body = b"WARC/1.0\r\nContent-Length: 2\r\n\r\nno\r\n\r\n" * 3
+    http = {"WARC-Type": " response", "Content-Type": " application/http;msgtype=response", "WARC-Record-ID": " <urn:uuid:2>"}
+    archive = (record("1.0", {"WARC-Type": " warcinfo", "Content-Type": "application/warc-fields", "WARC-Record-ID": "<urn:uuid:1>"}, b"software: x\r\n")
+               + record("1.0", http, b"HTTP/1.1 200 OK\r\n\r\n" + body)
+               + record("1.1", http | {"WARC-Payload-Digest": "md5:xyz"}, b"HTTP/1.1 200 OK\r\nContent-Length: 0\r\n\r\n")
+               + record("1.0", {"WARC-Type": "revisit", "Content-Type": "application/http", "WARC-Refers-To": "<urn:uuid:2>"}, b"HTTP/1.1 200 OK\r\n\r\n"))
+    (tmp_path / "a.warc").write_bytes(archive)
+    listed = spark.createDataFrame([(f"{tmp_path}/a.warc", len(archive))], "file string, bytes long")
+    for size in (50, 10**6):
+        got = sorted(((r.record_type, r.record_id, r.refers_to, r.payload_bytes, r.payload) for r in read_archives(listed, range_bytes=size).collect()), key=repr)
+        assert got == [("response", "urn:uuid:2", None, 0, b""), ("response", "urn:uuid:2", None, len(body), body),
+                       ("revisit", None, "urn:uuid:2", None, None), ("warcinfo", "urn:uuid:1", None, 13, b"software: x\r\n")]
+    damaged = record("1.0", http | {"WARC-Payload-Digest": "sha1:AAAA"}, b"HTTP/1.1 200 OK\r\n\r\nx")
+    for name, data, message in (("b.warc", damaged, "damaged"), ("c.warc.gz", gzip.compress(archive), "unpack")):
+        (tmp_path / name).write_bytes(data)
+        with pytest.raises(Exception, match=message):
+            read_archives(spark.createDataFrame([(f"{tmp_path}/{name}", len(data))], "file string, bytes long")).collect()
+
+
+def test_store_addresses(monkeypatch):
+    asked = []
+    monkeypatch.setattr(files.fs, "FileSystem", type("Known", (), {"from_uri": staticmethod(lambda uri: asked.append(uri) or (None, uri))}))
+    for uri in ("s3a://bucket/a/b.arrow", "s3n://bucket/a", "hdfs://host:8020/a"):
+        files.store(uri)
+    assert asked == ["s3://bucket/a/b.arrow", "s3://bucket/a", "hdfs://host:8020/a"]
+    assert [files.store(u)[1] for u in ("file:/a/b", "file:///a/b", "/a/b", "dbfs:/a/b")] == ["/a/b", "/a/b", "/a/b", "/dbfs/a/b"]
