@@ -28,8 +28,9 @@ _CELL = ',((?:[^,"]++|"(?:[^"]++|"")*+"?)*+)'
 _SECTION = '"((?:[^"]++|"")*+)"?'
 
 # Characters that can mark cell boundaries of general lines; each line uses the
-# first one it does not contain (logger text practically never holds any).
-_SEPARATORS = ("\ue001", "\ue002", "\u0000")
+# first one it does not contain (logger text practically never holds any), or a
+# mark made of both that is longer than any in the line.
+_SEPARATORS = ("\ue001", "\ue002")
 
 # A simple line: every cell is unquoted text without quotes, or wholly quoted
 # text without commas or quotes inside.  Almost every logger row is simple,
@@ -56,11 +57,11 @@ def split_cells(line: Column, unquoted: Column | None = None) -> Column:
         | unquoted.startswith(" ") | unquoted.endswith(" ")
     )
     simple = F.when(needs_trim, F.split(_trim_around(unquoted, ","), ",")).otherwise(F.split(unquoted, ","))
-    first, second, third = _SEPARATORS
+    first, second = _SEPARATORS
     general = (
         F.when(~line.contains(first), quoted_split(line, first))
         .when(~line.contains(second), quoted_split(line, second))
-        .otherwise(quoted_split(line, third))
+        .otherwise(quoted_split(line, _long_mark(line)))
     )
     return F.when(line.rlike(_SIMPLE_LINE), simple).otherwise(general)
 
@@ -69,12 +70,24 @@ def without_quotes(line: Column) -> Column:
     return F.replace(line, F.lit('"'), F.lit(""))
 
 
-def quoted_split(line: Column, sep: str = _SEPARATORS[0]) -> Column:
+def _long_mark(line: Column) -> Column:
+    """A mark that no line text can be part of: a run of the second character that is longer than all of them together."""
+    first, second = _SEPARATORS
+    held = F.length(line) - F.length(F.replace(line, F.lit(second), F.lit("")))
+    return F.concat(F.lit(first), F.repeat(F.lit(second), held + 1), F.lit(first))
+
+
+def quoted_split(line: Column, sep: str | Column = _SEPARATORS[0]) -> Column:
     """The general quote-aware split of a line that does not contain ``sep``."""
-    marked = F.regexp_replace(F.concat(F.lit(","), line), _CELL, sep + "$1")
+    if isinstance(sep, str):
+        cell, around, start = sep + "$1", f"[ \\t]*{sep}[ \\t]*", F.lit(len(sep) + 1)
+    else:
+        blanks = F.lit("[ \\t]*")
+        cell, around, start = F.concat(sep, F.lit("$1")), F.concat(blanks, sep, blanks), F.length(sep) + 1
+    marked = F.regexp_replace(F.concat(F.lit(","), line), _CELL, cell)
     unquoted = F.replace(F.regexp_replace(marked, _SECTION, "$1"), F.lit('""'), F.lit('"'))
-    cleaned = F.regexp_replace(unquoted, f"[ \\t]*{sep}[ \\t]*", sep)
-    return F.split(F.trim(F.substring(cleaned, 2, 1 << 30), F.lit(" \t")), sep)
+    cleaned = F.regexp_replace(unquoted, around, sep)
+    return F.split(F.trim(F.substring(cleaned, start, F.lit(1 << 30)), F.lit(" \t")), sep)
 
 
 def trim_cell(cell: Column) -> Column:

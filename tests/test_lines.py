@@ -28,6 +28,8 @@ EDGE_LINES = [
     '"TOA5","X","CR1000","1","os","prog","0","X_MD"',
     '"",1,2,3,4,5',
     "Ж ☃ ç,ã",
+    '\ue001,"a,\ue002\ue002\ue001" , \u0000\ue002,"x""y\ue001",,\ue002',
+    '"\ue002\ue001\ue002,",\ue001\ue002\ue001\u0000, "',
 ]
 
 
