@@ -27,9 +27,8 @@ _CELL = ',((?:[^,"]++|"(?:[^"]++|"")*+"?)*+)'
 # A quoted section, with its content as group 1.
 _SECTION = '"((?:[^"]++|"")*+)"?'
 
-# Characters that can mark cell boundaries of general lines; each line uses the
-# first one it does not contain (logger text practically never holds any), or a
-# mark made of both that is longer than any in the line.
+# Characters that mark cell boundaries of general lines: the first alone, or, in a
+# line that contains it (logger text practically never does), a longer mark of both.
 _SEPARATORS = ("\ue001", "\ue002")
 
 # A simple line: every cell is unquoted text without quotes, or wholly quoted
@@ -57,12 +56,7 @@ def split_cells(line: Column, unquoted: Column | None = None) -> Column:
         | unquoted.startswith(" ") | unquoted.endswith(" ")
     )
     simple = F.when(needs_trim, F.split(_trim_around(unquoted, ","), ",")).otherwise(F.split(unquoted, ","))
-    first, second = _SEPARATORS
-    general = (
-        F.when(~line.contains(first), quoted_split(line, first))
-        .when(~line.contains(second), quoted_split(line, second))
-        .otherwise(quoted_split(line, _long_mark(line)))
-    )
+    general = F.when(~line.contains(_SEPARATORS[0]), quoted_split(line)).otherwise(quoted_split(line, _long_mark(line)))
     return F.when(line.rlike(_SIMPLE_LINE), simple).otherwise(general)
 
 
