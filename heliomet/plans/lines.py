@@ -12,9 +12,10 @@ from heliomet.functions.parse import parse_number, parse_timestamp
 from heliomet.operators import lines as line_ops
 from heliomet.operators import monitor
 from heliomet.operators.archive import QUALIFIED_TYPES
-from heliomet.operators.naming import apply_header
+from heliomet.operators.naming import apply_header, prepared_registry
 from heliomet.plans.common import tables
 from heliomet.session import materialize
+from heliomet.sources.config import HEADER_SUFFIX
 
 
 # SQL (DuckDB, tables as views) stating what the line queries return; the tests compare the jobs with it.
@@ -57,7 +58,7 @@ def _wellformed_rows(t, types: tuple[str, ...]) -> DataFrame:
     lines = line_ops.with_delivery_type(t.logger_lines.select("station", "file_path", "line_no", "line"))
     records = line_ops.parse_lines(lines.where(F.col("data_type").isin(*types))).where("record and is_data")
     named = apply_header(records, t.header_registry).where(F.col("n_cells") == F.size("names"))
-    return named.select("data_type", "file_path", "line_no", "named")
+    return named.select("station", "header_key", "data_type", "file_path", "line_no", "named")
 
 
 def _typed(cell: Column, kind: str) -> Column:
@@ -82,12 +83,15 @@ def read_csv_lenient(spark: SparkSession, folder: str, data_type: str | None = N
         # One row per column name of the type comes to the driver.
         columns = sorted((r["name"], r["kind"]) for r in kinds.collect())
         return rows.select("file_path", "line_no", *[_typed(F.try_element_at("named", F.lit(name)), kind).alias(name) for name, kind in columns])
-    by_type = kinds.groupBy("data_type").agg(F.map_from_entries(F.collect_list(F.struct("name", "kind"))).alias("kinds"))
-    typed = rows.join(by_type, "data_type")
-
-    def of_kind(*wanted: str) -> Column:
-        chosen = F.map_filter("named", lambda name, cell: F.col("kinds")[name].isin(*wanted))
-        return F.transform_values(chosen, lambda name, cell: _typed(cell, wanted[-1]))
-
-    return typed.select("data_type", "file_path", "line_no", of_kind("int", "bigint").alias("integers"), of_kind("double").alias("numbers"),
-                        of_kind("timestamp").alias("times"), of_kind("text").alias("texts"))
+    # Which names of each registry entry are of which kind is looked up once per entry, not once per row.
+    groups = {"integers": ("int", "bigint"), "numbers": ("double",), "times": ("timestamp",), "texts": ("text",)}
+    names = prepared_registry(t.header_registry).select("station", "header_key", F.posexplode("uniq_names").alias("place", "name"))
+    columns = names.join(kinds.withColumn("header_key", F.concat("data_type", F.lit(HEADER_SUFFIX))), ["header_key", "name"]).groupBy("station", "header_key").agg(
+        *[F.sort_array(F.collect_list(F.when(F.col("kind").isin(*wanted), F.struct("place", "name")))).alias(group) for group, wanted in groups.items()])
+
+    def of_kind(group: str) -> Column:
+        kind = groups[group][-1]
+        values = F.transform(F.col(f"{group}.place"), lambda place: _typed(F.get(F.map_values("named"), place), kind))
+        return F.map_from_arrays(F.col(f"{group}.name"), values).alias(group)
+
+    return rows.join(F.broadcast(columns), ["station", "header_key"]).select("data_type", "file_path", "line_no", *map(of_kind, groups))
