@@ -108,7 +108,8 @@ class Store:
         if before and (before["by"] != by or _names(before["schema"]) != _names(schema.jsonValue())):
             raise ValueError(f"table {name} has other columns than the rows to store")
         target = f"{self.root}/{name}/data/{VERSION}={version}"
-        change.rows.repartition(*by).write.partitionBy(*by).parquet(target)
+        # Rebalancing lets Spark split a large partition among tasks, which a plain repartition would give to one.
+        change.rows.hint("rebalance", *by).write.partitionBy(*by).parquet(target)
         keys = None
         if has_data(self.spark, target):
             keys = self._data(name, schema, by, version).select(*by).distinct()

@@ -49,3 +49,16 @@ def test_a_second_writer_is_refused(spark, tmp_path):
     with pytest.raises(RuntimeError):
         two.commit({"t": Change(rows(spark, ("a", "2024-03-01", [2.0])), ["station"])})
     assert one.read("t").first().value == [1.0]
+
+
+def test_a_large_partition_is_written_by_several_tasks(spark, tmp_path):
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "64k")
+    try:
+        store = Store(spark, f"{tmp_path}/store")
+        store.commit({"t": Change(spark.range(0, 100_000, 1, 8).selectExpr("id", "'a' AS k"), ["k"])})
+    finally:
+        spark.conf.set(size, before)
+    assert len(list(tmp_path.glob("store/t/data/*/k=a/*.parquet"))) > 1
+    assert store.read("t").count() == 100_000
