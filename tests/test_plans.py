@@ -7,7 +7,7 @@ import re
 import pytest
 
 from heliomet.operators.archive import archive_records
-from heliomet.plans import archive, catalog, consolidate, lines, monitor
+from heliomet.plans import archive, catalog, consolidate, lines, monitor, series
 from tests.conftest import folder
 
 JOBS = [lines.read_logger_files, archive.temporal_check, archive.calendar_day_check, archive.interval_violations,
@@ -50,3 +50,15 @@ def test_lines_are_split_once(spark):
 def test_typed_rows_are_not_gathered_by_type(spark):
     plan = _plan(lines.read_csv_lenient(spark, folder("sf0.001")))
     assert not re.search(r"hashpartitioning\(data_type#\d+, \d+\)", plan)
+
+
+def test_named_rows_are_not_shuffled_by_station_and_type(spark):
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")  # as if the registry's size were unknown
+    try:
+        plan = _plan(series.merged_readings(spark, folder("sf0.001")))
+    finally:
+        spark.conf.set(limit, before)
+    assert not [line for line in plan.splitlines() if "hashpartitioning(station" in line and "cells" in line]
+    assert re.search(r"BroadcastHashJoin \[station#\d+, data_type#\d+\], \[station#\d+, data_type#\d+\]", plan)
