@@ -31,13 +31,15 @@ class Change(NamedTuple):
     """New contents of the partitions that ``rows`` has, by the columns ``by`` (never null).
 
     Partitions that only ``gone`` has are removed, and the others stay.  With ``add``,
-    the rows join what their partitions have.
+    the rows join what their partitions have.  ``arranged`` rows already lie together by partition, as
+    those read from a store do, and are written without a shuffle.
     """
 
     rows: DataFrame
     by: list[str]
     gone: DataFrame | None = None
     add: bool = False
+    arranged: bool = False
 
 
 class Store:
@@ -109,7 +111,8 @@ class Store:
             raise ValueError(f"table {name} has other columns than the rows to store")
         target = f"{self.root}/{name}/data/{VERSION}={version}"
         # Rebalancing lets Spark split a large partition among tasks, which a plain repartition would give to one.
-        change.rows.hint("rebalance", *by).write.partitionBy(*by).parquet(target)
+        rows = change.rows if change.arranged else change.rows.hint("rebalance", *by)
+        rows.write.partitionBy(*by).option("compression", "zstd").parquet(target)
         keys = None
         if has_data(self.spark, target):
             keys = self._data(name, schema, by, version).select(*by).distinct()

@@ -98,3 +98,7 @@ def test_a_repair_that_stops_leaves_the_store_as_it_was(spark, tmp_path, monkeyp
     with pytest.raises(ValueError):
         monkeypatch.setattr(repair, "measure_names", lambda aliases: {"MD": ["other"]})
         repair.translate(run, store)
+
+
+def test_rows_with_cells_are_not_staged(spark):
+    assert "cells" not in ArchiveRun(spark, folder("sf0.001")).records.columns

@@ -62,3 +62,10 @@ def test_a_large_partition_is_written_by_several_tasks(spark, tmp_path):
         spark.conf.set(size, before)
     assert len(list(tmp_path.glob("store/t/data/*/k=a/*.parquet"))) > 1
     assert store.read("t").count() == 100_000
+
+
+def test_arranged_rows_are_written_where_they_are(spark, tmp_path):
+    store, rows = Store(spark, str(tmp_path)), spark.range(0, 900, 1, 3).selectExpr("id", "'a' AS k")
+    store.commit({"t": Change(rows, ["k"], arranged=True)})
+    # Without a shuffle, each of the three tasks that have the rows writes a file of its own.
+    assert store.read("t").count() == 900 and len([f for f in store.read("t").inputFiles() if "/t/data/" in f]) == 3
