@@ -102,3 +102,11 @@ def test_a_repair_that_stops_leaves_the_store_as_it_was(spark, tmp_path, monkeyp
 
 def test_rows_with_cells_are_not_staged(spark):
     assert "cells" not in ArchiveRun(spark, folder("sf0.001")).records.columns
+
+
+@pytest.mark.parametrize(("job", "types"), [("repair_solar_wind", {"SD", "WD"})])
+def test_only_the_days_of_the_repaired_types_are_checked(spark, monkeypatch, job, types):
+    runs = []
+    monkeypatch.setattr(repair, "ArchiveRun", lambda *args: runs.append(ArchiveRun(*args)) or runs[-1])
+    getattr(repair, job)(spark, folder("sf0.01"))
+    assert {r.data_type for r in runs[0].records.select("data_type").distinct().collect()} == types
