@@ -104,7 +104,7 @@ def test_rows_with_cells_are_not_staged(spark):
     assert "cells" not in ArchiveRun(spark, folder("sf0.001")).records.columns
 
 
-@pytest.mark.parametrize(("job", "types"), [("repair_solar_wind", {"SD", "WD"})])
+@pytest.mark.parametrize(("job", "types"), [("repair_solar_wind", {"SD", "WD"}), ("compare_batches", {"MD"})])
 def test_only_the_days_of_the_repaired_types_are_checked(spark, monkeypatch, job, types):
     runs = []
     monkeypatch.setattr(repair, "ArchiveRun", lambda *args: runs.append(ArchiveRun(*args)) or runs[-1])
