@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from heliomet.functions.cells import first_cell, split_cells
 from heliomet.operators import lines as line_ops
 from heliomet.plans import lines as line_plans
 from tests import brute
@@ -113,3 +114,11 @@ def test_discover_header_first_ten_lines(spark):
     df = spark.createDataFrame(rows, "file_path string, line_no long, line string")
     got = {r.file_path: r for r in line_ops.discover_header(df).collect()}
     assert set(got) == {"a"} and got["a"].line_no == 2 and got["a"].headers[0] == "TIMESTAMP"
+
+
+def test_first_cell_is_that_of_the_whole_split(spark):
+    # Made up for this test: logger lines with odd quotes and blanks.
+    texts = ['"2024-01-01 00:00:00",1,2', '2024-01-01 00:00:00,1', ' "2024-01-01 00:00:00" ,1', '"2024-01-01 00:00:00', '"2024-01-01 00:00:00,1,2',
+             '"a,b",c', '"2024"-01-01 00:00:00,5', '"say ""x""",2', '""', '', ',1', '"",1', 'a"b,c"d,e', '"a"b"c",d', '\t2024-01-01 00:00:00\t,1', '"a""b,c",d']
+    rows = spark.createDataFrame([(t,) for t in texts], "line string").select("line", first_cell(F.col("line")).alias("first"), split_cells(F.col("line"))[0].alias("cell"))
+    assert all(r["first"] == r["cell"] for r in rows.collect()), rows.collect()
