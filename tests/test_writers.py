@@ -105,3 +105,17 @@ def test_snapshots_of_a_busy_station(spark, out):
     assert len(first) > 2 and not set(first) & set(again)
     back = writers.read_snapshots(spark, f"{out}/busy").collect()
     assert len(back) == 63 and all(r.data_type == r.file_path[-6:-4] for r in back)
+
+
+def test_snapshot_files_do_not_multiply_with_tasks(spark, out):
+    paths = [(f"s{s:02}", f"coleta/s{s:02}/data/live/{i}/S{s:02}_MD.DAT") for s in range(12) for i in range(20)]
+    rows = spark.createDataFrame([(s, "MD", p, 1, dt.datetime(2024, 3, 31, 23, 0), {"t": 1.0}, None, True) for s, p in paths],
+                                 "station string, data_type string, file_path string, line_no long, timestamp timestamp_ntz, "
+                                 "values map<string,double>, cells array<string>, named boolean")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        written = writers.write_snapshot(rows, f"{out}/many", dt.datetime(2024, 4, 1))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(written) <= 12 + int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert sorted(r.file_path for r in writers.read_snapshots(spark, f"{out}/many").collect()) == sorted(p for _, p in paths)
